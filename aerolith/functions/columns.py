@@ -19,9 +19,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_fn(name: str, *args: Column) -> Column:
+    """A SQL function with no DataFrame wrapper, applied to columns."""
+    return F.call_function(name, *args)
+
+
 def epoch_to_utc(dt: Column | str) -> Column:
     """Epoch seconds to a zoneless timestamp holding the UTC wall time."""
-    return F.timestampadd("SECOND", _col(dt).cast("bigint"), F.expr(EPOCH_NTZ))
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(secs=_col(dt).cast("bigint").cast("decimal(18,6)"))
 
 
 def utc_day(dt: Column | str) -> Column:
@@ -58,7 +63,10 @@ def parse_ntz(text: Column | str) -> Column:
 
 def utc_epoch_micros(ts: Column | str) -> Column:
     """Microseconds since the epoch of a zoneless timestamp read as UTC."""
-    return F.timestampdiff("MICROSECOND", F.expr(EPOCH_NTZ), _col(ts))
+    t = _col(ts)
+    day_seconds = F.hour(t) * 3600 + F.minute(t) * 60
+    micros = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return (F.unix_date(F.to_date(t)).cast("bigint") * SECONDS_PER_DAY + day_seconds) * 1_000_000 + micros
 
 
 def hours_between(later_ntz: Column | str, epoch_seconds: Column | str) -> Column:

@@ -14,10 +14,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from aerolith.operators import costs, ingest, json_tables, quality, sketches
 from aerolith.plans import pipeline, reports
-from aerolith.plans.chain import example_model, register, run_chain, run_model
-from aerolith.plans.lake import Lake
+from aerolith.plans.chain import example_model, run_model
+from aerolith.plans.lake import Lake, list_entries
 from aerolith.session import shared_dir
+from aerolith.sources import api, places
 
 DEFAULT_RUN_ID = "manual-run"
 DEFAULT_RUN_TIME = datetime(2026, 1, 1, 6, 0, 0)
@@ -146,5 +150,189 @@ def run_sql_model(spark, folder, lake_root: str | None = None, run_id=DEFAULT_RU
     return _user_model(spark, folder, "location_recordings", lake_root, run_id, run_time)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = (date, register, run_chain)
+
+
+# --- raw history quality ------------------------------------------------------------------
+
+def _raw(spark, folder):
+    return table(spark, folder, "weather_hourly"), table(spark, folder, "air_hourly")
+
+
+def duplicate_readings(spark, folder) -> DataFrame:
+    return quality.duplicate_readings(*_raw(spark, folder))
+
+
+def dedup_latest_readings(spark, folder) -> DataFrame:
+    return quality.dedup_latest(table(spark, folder, "weather_hourly"))
+
+
+def hourly_completeness(spark, folder) -> DataFrame:
+    return quality.hourly_completeness(*_raw(spark, folder))
+
+
+def missing_place_days(spark, folder) -> DataFrame:
+    return quality.missing_place_days(*_raw(spark, folder))
+
+
+def late_arrivals(spark, folder, threshold_hours: float = 48.0) -> DataFrame:
+    return quality.late_arrivals(*_raw(spark, folder), threshold_hours=threshold_hours)
+
+
+def ingestion_runs(spark, folder) -> DataFrame:
+    return quality.ingestion_runs(*_raw(spark, folder))
+
+
+def last_saved_date(spark, folder) -> DataFrame:
+    return quality.last_saved_date(*_raw(spark, folder))
+
+
+def bucket_by_day(spark, folder, zone: str = "Europe/Madrid") -> DataFrame:
+    return quality.bucket_by_day(*_raw(spark, folder), zone=zone)
+
+
+def raw_after_refetch(spark, folder) -> DataFrame:
+    return quality.raw_after_refetch(*_raw(spark, folder))
+
+
+def quarantine_bad_readings(spark, folder) -> DataFrame:
+    return quality.classify_readings(table(spark, folder, "weather_hourly")).select("path", "dt", "reason")
+
+
+def approx_distinct_places_per_day(spark, folder) -> DataFrame:
+    return sketches.distinct_places_per_day(*_raw(spark, folder))
+
+
+def approx_pollutant_quantiles(spark, folder) -> DataFrame:
+    return sketches.pollutant_quantiles(table(spark, folder, "air_hourly"))
+
+
+# --- places and ingestion -----------------------------------------------------------------
+
+def _places(spark, folder) -> DataFrame:
+    return places.read_place_list(spark, f"{folder.rstrip('/')}/place_list.parquet")
+
+
+def geocode_places(spark, folder) -> DataFrame:
+    return places.geocode(_places(spark, folder), table(spark, folder, "geo_hits"))
+
+
+def place_slug_collisions(spark, folder) -> DataFrame:
+    return places.slug_collisions(geocode_places(spark, folder))
+
+
+def request_plan(spark, folder, start_date: date = date(2025, 12, 1), end_date: date = date(2025, 12, 7),
+                 endpoints=None) -> DataFrame:
+    return ingest.request_plan(geocode_places(spark, folder), start_date, end_date, endpoints)
+
+
+def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date | None = None) -> DataFrame:
+    weather, air = _raw(spark, folder)
+    return ingest.resume_windows(weather, air, _places(spark, folder), as_of, start)
+
+
+def ingest_api_history(spark, folder, source: str = "SkyData", run_start: datetime = DEFAULT_RUN_TIME,
+                       destinations: list[str] | None = None) -> DataFrame:
+    recs = ingest.raw_records(table(spark, folder, "api_pages"), geocode_places(spark, folder),
+                              source=source, run_start=run_start)
+    if destinations:
+        ingest.write_raw(recs, destinations)
+    return recs.drop("record")
+
+
+# --- recorded API responses ---------------------------------------------------------------
+
+def _pages(spark, folder) -> DataFrame:
+    return table(spark, folder, "api_pages")
+
+
+def source_weather(spark, folder) -> DataFrame:
+    return api.typed_weather(_pages(spark, folder))
+
+
+def source_air_pollution(spark, folder) -> DataFrame:
+    return api.typed_air_pollution(_pages(spark, folder))
+
+
+def strict_cast_check(spark, folder) -> DataFrame:
+    return api.strict_cast_failures(_pages(spark, folder))
+
+
+def failed_api_requests(spark, folder) -> DataFrame:
+    return api.failed_requests(_pages(spark, folder))
+
+
+def page_coverage(spark, folder) -> DataFrame:
+    return ingest.page_coverage(_pages(spark, folder))
+
+
+def api_records_outside_window(spark, folder) -> DataFrame:
+    return ingest.records_outside_window(_pages(spark, folder))
+
+
+def _api_frames(spark, folder):
+    recs = api.records(_pages(spark, folder), keep=("request_id", "endpoint"))
+    recs = recs.withColumn("pos", F.col("pos").cast("int"))
+    key = F.concat(F.col("request_id").cast("string"), F.lit("-"), api.record_dt("rec").cast("string"))
+    out = []
+    for endpoint, shape in sorted(json_tables.merged_shapes(recs).items()):
+        out += json_tables.frames(recs.where(F.col("endpoint") == endpoint), endpoint, shape, key)
+    return out
+
+
+def discover_schema(spark, folder) -> DataFrame:
+    parts = [c for c in (json_tables.column_counts(f) for f in _api_frames(spark, folder)) if c is not None]
+    return _union(parts)
+
+
+def api_child_rows(spark, folder) -> DataFrame:
+    return _union([json_tables.child_rows(f) for f in _api_frames(spark, folder) if f.table != f.endpoint])
+
+
+def flatten_api_records(spark, folder) -> DataFrame:
+    roots = [json_tables.text_table(f, ("request_id", "pos")) for f in _api_frames(spark, folder)
+             if f.table == f.endpoint]
+    return _union(roots, allow_missing=True)
+
+
+def _union(parts: list[DataFrame], allow_missing: bool = False) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=allow_missing)
+    return out
+
+
+# --- tables of a layer --------------------------------------------------------------------
+
+def import_tables(spark, folder, names: list[str] | None = None, strict: bool = False) -> DataFrame:
+    from aerolith.plans.catalog import import_tables as run_import
+
+    return run_import(spark, folder, names=names, strict=strict)
+
+
+# --- costs --------------------------------------------------------------------------------
+
+def _costs(spark, folder) -> DataFrame:
+    return table(spark, folder, "cost_export")
+
+
+def cost_report(spark, folder, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    return costs.report(_costs(spark, folder), as_of)
+
+
+def cost_period_totals(spark, folder, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    return costs.period_totals(_costs(spark, folder), as_of)
+
+
+def cost_daily_by_category(spark, folder, lo: date | None = None, hi: date | None = None) -> DataFrame:
+    return costs.daily_by_category(_costs(spark, folder), lo, hi)
+
+
+def cost_category_order(spark, folder, order=costs.CATEGORY_ORDER) -> DataFrame:
+    return costs.category_order(_costs(spark, folder), order)
+
+
+def map_resource_category(spark, folder) -> DataFrame:
+    return costs.resource_categories(_costs(spark, folder))
+
+
+_ = list_entries
