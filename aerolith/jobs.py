@@ -336,3 +336,21 @@ def map_resource_category(spark, folder) -> DataFrame:
 
 
 _ = list_entries
+
+
+# --- models -------------------------------------------------------------------------------
+
+def place_climate_clusters(spark, folder, k: int = 4) -> DataFrame:
+    from aerolith.operators import learning
+
+    return learning.climate_clusters(daily_general_report(spark, folder), k=k)
+
+
+def rain_class_model(spark, folder, cutoff: date = date(2025, 12, 1), model_root: str | None = None) -> DataFrame:
+    """Train on days before ``cutoff``, store the model, and score the held-out days."""
+    from aerolith.operators import learning
+
+    train, held = learning.split_rain_rows(rain_prediction(spark, folder), cutoff)
+    model = learning.fit_rain_classifier(train)
+    learning.save_rain_model(spark, model, f"{default_lake(spark, model_root).root}/ml/rain_class_model", cutoff)
+    return learning.score_rain(model, held)
