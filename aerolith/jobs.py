@@ -303,12 +303,21 @@ def _union(parts: list[DataFrame], allow_missing: bool = False) -> DataFrame:
 
 # --- tables of a layer --------------------------------------------------------------------
 
+INPUT_TABLES = ("place_list", "geo_hits", "weather_hourly", "air_hourly", "api_pages", "cost_export")
+
+
 def import_tables(spark, folder, names: list[str] | None = None, strict: bool = False) -> DataFrame:
+    """Register every readable Parquet table of ``folder`` under its stem; report rows and columns."""
     from aerolith.plans.catalog import import_tables as run_import
 
     return run_import(spark, folder, names=names, strict=strict)
 
 
+def import_input_tables(spark, folder, strict: bool = False) -> DataFrame:
+    """:func:`import_tables` restricted to the pipeline's own input tables."""
+    return import_tables(spark, folder, names=list(INPUT_TABLES), strict=strict)
+
+
 # --- costs --------------------------------------------------------------------------------
 
 def _costs(spark, folder) -> DataFrame:
