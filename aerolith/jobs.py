@@ -31,6 +31,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small input stored as a single row group is read by one task, which then does all
+    per-row work (JSON parsing, flattening) alone. Large inputs already yield many
+    splits, so they are returned unchanged and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def default_lake(spark: SparkSession, lake_root: str | None) -> Lake:
     if lake_root is None:
         base = shared_dir(spark)
@@ -232,7 +245,7 @@ def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date
 
 def ingest_api_history(spark, folder, source: str = "SkyData", run_start: datetime = DEFAULT_RUN_TIME,
                        destinations: list[str] | None = None) -> DataFrame:
-    recs = ingest.raw_records(table(spark, folder, "api_pages"), geocode_places(spark, folder),
+    recs = ingest.raw_records(_pages(spark, folder), geocode_places(spark, folder),
                               source=source, run_start=run_start)
     if destinations:
         ingest.write_raw(recs, destinations)
@@ -242,7 +255,8 @@ def ingest_api_history(spark, folder, source: str = "SkyData", run_start: dateti
 # --- recorded API responses ---------------------------------------------------------------
 
 def _pages(spark, folder) -> DataFrame:
-    return table(spark, folder, "api_pages")
+    # parsing response bodies is the heavy per-row work, so make sure it runs on every core
+    return spread(table(spark, folder, "api_pages"))
 
 
 def source_weather(spark, folder) -> DataFrame:
@@ -271,7 +285,8 @@ def api_records_outside_window(spark, folder) -> DataFrame:
 
 def _api_frames(spark, folder):
     recs = api.records(_pages(spark, folder), keep=("request_id", "endpoint"))
-    recs = recs.withColumn("pos", F.col("pos").cast("int"))
+    # bodies are parsed once: shape inference and every table read the checkpointed records
+    recs = recs.withColumn("pos", F.col("pos").cast("int")).checkpoint(eager=True)
     key = F.concat(F.col("request_id").cast("string"), F.lit("-"), api.record_dt("rec").cast("string"))
     out = []
     for endpoint, shape in sorted(json_tables.merged_shapes(recs).items()):

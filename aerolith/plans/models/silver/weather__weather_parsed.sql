@@ -1,6 +1,15 @@
 -- Typed condition rows, keyed to their reading by place and time.
 -- `weather_id` is the condition code, not the reading key; `parent_id` is `<location>-<dt>`,
--- rebuilt from the bronze link `<path>-<dt>`.
+-- rebuilt from the bronze link `<path>-<dt>`: the digits after the last hyphen are `dt`,
+-- the rest is the path, whose file name without `.json` is the place.
+WITH link AS (
+    SELECT
+        *,
+        substring_index(parent_id, '-', -1) AS link_dt,
+        substring_index(left(parent_id, length(parent_id) - length(substring_index(parent_id, '-', -1)) - 1), '/', -1)
+            AS link_file
+    FROM weather__weather
+)
 SELECT
     id AS weather_id,
     main AS weather_name,
@@ -9,8 +18,8 @@ SELECT
     parent_id AS path_and_dt,
     staged_id,
     CAST(staged_at AS TIMESTAMP_NTZ) AS staged_at,
-    regexp_replace(substring_index(regexp_extract(parent_id, '^(.*?)-(-?[0-9]+)$', 1), '/', -1), '[.]json$', '')
+    CASE WHEN endswith(link_file, '.json') THEN left(link_file, length(link_file) - 5) ELSE link_file END
         AS location,
-    regexp_extract(parent_id, '^(.*?)-(-?[0-9]+)$', 2) AS dt,
-    location || '-' || dt AS parent_id
-FROM weather__weather
+    link_dt AS dt,
+    location || '-' || link_dt AS parent_id
+FROM link
