@@ -13,7 +13,7 @@ folder to keep results in and a checkpoint location, and returns the running
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +116,7 @@ def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        run_time = datetime.utcnow()
+        run_time = datetime.now(timezone.utc).replace(tzinfo=None)
         days: set = set()
         for kind, store in (("weather", w_store), ("air_pollution", a_store)):
             rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
@@ -151,7 +151,7 @@ def start_api_ingest(pages: DataFrame, places: DataFrame, root: str, checkpoint:
                      run_start: datetime | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Ingest recorded responses as they arrive; a later response for a record replaces it."""
     store = DayPartitionedStore(root)
-    run_start = run_start or datetime.utcnow()
+    run_start = run_start or datetime.now(timezone.utc).replace(tzinfo=None)
     slugs = ingest.geocoded_places(places).groupBy("lat", "lon").agg(F.min("location").alias("location"))
 
     def partial(batch: DataFrame) -> DataFrame:
