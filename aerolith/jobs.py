@@ -374,7 +374,8 @@ def rain_class_model(spark, folder, cutoff: date = date(2025, 12, 1), model_root
     """Train on days before ``cutoff``, store the model, and score the held-out days."""
     from aerolith.operators import learning
 
+    lake = default_lake(spark, model_root)
     train, held = learning.split_rain_rows(rain_prediction(spark, folder), cutoff)
     model = learning.fit_rain_classifier(train)
-    learning.save_rain_model(spark, model, f"{default_lake(spark, model_root).root}/ml/rain_class_model", cutoff)
-    return learning.score_rain(model, held)
+    learning.save_rain_model(spark, model, f"{lake.root}/ml/rain_class_model", cutoff)
+    return lake.write(learning.score_rain(model, held), "ml", "rain_class_scores")

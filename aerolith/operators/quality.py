@@ -17,30 +17,34 @@ from aerolith.sources.raw import AIR_POLLUTION, WEATHER, history
 IGNORED_FOR_VERSIONS = ("path", "ingestion_id", "ingested_at")
 
 
-def _payload(df: DataFrame) -> DataFrame:
-    """Rows of one endpoint with a text rendering of everything but path and audit fields."""
+def _keyed(df: DataFrame, endpoint: str) -> DataFrame:
+    return df.withColumn("endpoint", F.lit(endpoint)).withColumn("location", file_stem("path")).withColumn(
+        "key_dt", F.col("dt").cast("bigint"))
+
+
+def _repeated(df: DataFrame, endpoint: str) -> DataFrame:
+    """Rows of one endpoint whose (place, second) occurs more than once, with a payload text.
+
+    Repeated keys are found first with a plain count (partially aggregated, a few bytes per
+    key); only those rows are then rendered to text and compared, so the expensive part
+    touches the small repeated share of the data, not all of it.
+    """
+    keyed = _keyed(df, endpoint)
+    keys = keyed.groupBy("location", "key_dt").count().where(F.col("count") > 1).drop("count")
     kept = [c for c in df.columns if c not in IGNORED_FOR_VERSIONS]
-    return df.select(
-        file_stem("path").alias("location"),
-        F.col("dt").cast("bigint").alias("dt"),
-        "ingestion_id",
+    return keyed.join(keys, ["location", "key_dt"], "left_semi").select(
+        "endpoint", "location", F.col("key_dt").alias("dt"), "ingestion_id",
         F.to_json(F.struct(*[F.col(f"`{c}`") for c in kept])).alias("payload"),
     )
 
 
 def duplicate_readings(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Keys (endpoint, place, second) recorded more than once, with copies, versions and runs."""
-    rows = _payload(weather).withColumn("endpoint", F.lit(WEATHER)).unionByName(
-        _payload(air).withColumn("endpoint", F.lit(AIR_POLLUTION))
-    )
-    return (
-        rows.groupBy("endpoint", "location", "dt")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("payload").alias("versions"),
-            F.count_distinct("ingestion_id").alias("runs"),
-        )
-        .where(F.col("copies") > 1)
+    rows = _repeated(weather, WEATHER).unionByName(_repeated(air, AIR_POLLUTION))
+    return rows.groupBy("endpoint", "location", "dt").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("payload").alias("versions"),
+        F.count_distinct("ingestion_id").alias("runs"),
     )
 
 
@@ -72,6 +76,28 @@ def merge_latest(partials: DataFrame) -> DataFrame:
     )
 
 
+def upsert_current_readings(spark, weather: DataFrame, root: str) -> DataFrame:
+    """Upsert the current reading of every (place, second) in ``weather`` into a stored table.
+
+    The table is partitioned by UTC day; only the days present in the input are rewritten
+    (dynamic partition overwrite), keeping the stored rows whose key the input lacks. The
+    merged days are checkpointed first, so no job reads the files it replaces. Running it
+    again with the same input leaves the table unchanged.
+    """
+    from aerolith.streaming.store import DayPartitionedStore
+
+    store = DayPartitionedStore(root)
+    new = dedup_latest(weather).withColumn("day", utc_day("dt"))
+    days = [r[0] for r in new.select("day").distinct().collect()]  # at most one row per calendar day
+    try:
+        existing = store.read_table(spark).where(F.col("day").isin(days))
+        merged = existing.join(new.select("location", "dt"), ["location", "dt"], "left_anti").unionByName(new)
+    except Exception:  # no table yet
+        merged = new
+    store.replace_days(merged.checkpoint(eager=True))
+    return store.read_table(spark).drop("day")
+
+
 def hourly_completeness(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Per endpoint, place and UTC day: hours with a reading, hours missing, readings.
 

@@ -56,8 +56,18 @@ def _inputs_present(model: Model, tables: dict[str, DataFrame]) -> bool:
 
 
 def refresh_all_layers(spark: SparkSession, raw_weather: DataFrame, raw_air: DataFrame, lake: Lake,
-                       run_id: str, run_time: datetime, extra_models: list[Model] | None = None) -> DataFrame:
-    """Rebuild bronze, silver, gold and ml from all raw history; returns the ml table as stored."""
+                       run_id: str, run_time: datetime, extra_models: list[Model] | None = None,
+                       quarantine: bool = False) -> DataFrame:
+    """Rebuild bronze, silver, gold and ml from all raw history; returns the ml table as stored.
+
+    With ``quarantine``, raw weather rows breaking basic physical or key rules are written
+    to ``bronze/weather_quarantine`` with their reason, and only clean rows are staged.
+    """
+    if quarantine:
+        from aerolith.operators.quality import split_quarantine
+
+        raw_weather, bad = split_quarantine(raw_weather)
+        lake.write(bad, "bronze", "weather_quarantine")
     staged = bronze.stage_all(raw_weather, raw_air, run_id, run_time)
     register(bronze.write_bronze(lake, staged))
     results = run_chain(spark, builtin_models() + list(extra_models or []), lake)

@@ -66,3 +66,20 @@ def test_full_refresh_equals_dry_run(spark, data_dir, scratch):
         assert lake.exists(layer, name)
     bronze = lake.read("bronze", "weather")
     assert bronze.exceptAll(jobs.stage_bronze_weather(spark, d, run_time=run_time)).count() == 0
+
+
+def test_quarantined_rows_are_kept_out_of_staging(spark, data_dir, scratch):
+    from aerolith import jobs
+    from aerolith.plans import pipeline
+    from pyspark.sql import functions as F
+
+    d = str(data_dir / "sf0.001")
+    weather = jobs.table(spark, d, "weather_hourly")
+    # one row made up for the test: humidity outside 0..100
+    bad = weather.limit(1).withColumn("main", F.col("main").withField("humidity", F.lit(140)))
+    lake = Lake(spark, str(scratch / "lake"))
+    pipeline.refresh_all_layers(spark, weather.unionByName(bad), jobs.table(spark, d, "air_hourly"), lake,
+                                "q-run", datetime(2026, 1, 1), quarantine=True)
+    q = lake.read("bronze", "weather_quarantine").collect()
+    assert [r.reason for r in q] == ["bad_humidity"]
+    assert lake.read("bronze", "weather").count() == weather.count()

@@ -87,3 +87,30 @@ def test_refetch_replaces_only_its_place_day(spark, scratch):
     got = sorted((r.location, r.dt) for r in back.collect())
     assert got == [("a", 3), ("b", 1)]
     assert set(back.columns) >= {"dt", "source", "ingestion_id", "ingested_at"}
+
+
+def test_upsert_of_current_readings_is_idempotent(spark, data_dir, scratch):
+    from aerolith import jobs
+    from aerolith.operators import quality
+
+    weather = jobs.table(spark, str(data_dir / "sf0.001"), "weather_hourly")
+    root = str(scratch / "current")
+    expected = quality.dedup_latest(weather)
+    n_first = quality.upsert_current_readings(spark, weather.where("dt < 1760000000"), root).count()
+    n_second = quality.upsert_current_readings(spark, weather, root).count()
+    assert n_first < n_second == expected.count()
+    again = quality.upsert_current_readings(spark, weather, root)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_strict_typing_fails_on_text(spark):
+    from aerolith.sources import api
+
+    pages = spark.createDataFrame(
+        # a made-up response whose humidity is text
+        [(1, "weather", 1.0, 2.0, 0, 86399, 200, '{"list": [{"dt": 0, "main": {"humidity": "n/a"}}]}', None)],
+        "request_id bigint, endpoint string, lat double, lon double, req_start bigint, req_end bigint, "
+        "http_status int, body string, received_at timestamp_ntz")
+    assert api.typed_weather(pages).first().humidity is None
+    with pytest.raises(api.StrictCastError, match="main.humidity"):
+        api.typed_weather(pages, strict=True)
