@@ -178,23 +178,23 @@ def bucket_by_day(weather: DataFrame, air: DataFrame, zone: str = "Europe/Madrid
 def raw_after_refetch(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Per endpoint, place and day folder: the latest run, rows it keeps and rows it replaces.
 
-    Two aggregates on the same key: the first finds the latest run, the second (after a
-    join on the place-day, already co-partitioned) counts the rows of each side.
+    Rows are first counted per (place-day, run), which reduces even a very hot place-day
+    to one row per run before the shuffle; the latest run (greatest ingestion time, then
+    run id) and its row count then come from one more aggregate over those partials.
     """
     h = history(weather, air)
     key = ["endpoint", "location", "folder_day"]
-    latest = h.groupBy(*key).agg(
-        F.max(F.struct(parse_ntz("ingested_at").alias("t"), F.col("ingestion_id").alias("id"))).alias("m")
-    ).select(*key, F.col("m.id").alias("latest_run"))
-    return (
-        h.join(latest, key)
-        .groupBy(*key, "latest_run")
-        .agg(
-            F.count_if(F.col("ingestion_id") == F.col("latest_run")).alias("kept"),
-            F.count_if(F.col("ingestion_id") != F.col("latest_run")).alias("dropped"),
-        )
-        .withColumnRenamed("folder_day", "day")
-        .select("endpoint", "location", "day", "latest_run", "kept", "dropped")
+    per_run = h.groupBy(*key, "ingestion_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(parse_ntz("ingested_at")).alias("last_at")
+    )
+    return per_run.groupBy(*key).agg(
+        F.max(F.struct("last_at", "ingestion_id", "n")).alias("latest"),
+        F.sum("n").alias("total"),
+    ).select(
+        "endpoint", "location", F.col("folder_day").alias("day"),
+        F.col("latest.ingestion_id").alias("latest_run"),
+        F.col("latest.n").alias("kept"),
+        (F.col("total") - F.col("latest.n")).alias("dropped"),
     )
 
 

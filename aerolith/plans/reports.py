@@ -27,28 +27,19 @@ def collapse_conditions(conditions_parsed: DataFrame) -> DataFrame:
 def condition_conflicts(conditions_parsed: DataFrame) -> DataFrame:
     """Reading keys whose collapsed name and description appear together in no condition row.
 
-    One window per key gives the maxima beside each row; the following aggregate reuses
-    the window's hash partitioning, so the job shuffles once.
+    With M the greatest name and D the greatest description of a key, take the greatest
+    (name, description) pair: its name is M and its description the greatest among rows
+    named M. A row holding both M and D exists exactly when that description is D. All
+    three are plain maxima, so one partially aggregated ``groupBy`` answers it and a
+    key with many copies is reduced before the shuffle.
     """
-    by_key = Window.partitionBy("parent_id")
-    flagged = conditions_parsed.select(
-        "parent_id",
-        F.max("weather_name").over(by_key).alias("weather_name"),
-        F.max("weather_description").over(by_key).alias("weather_description"),
-        (
-            F.col("weather_name").eqNullSafe(F.max("weather_name").over(by_key))
-            & F.col("weather_description").eqNullSafe(F.max("weather_description").over(by_key))
-        ).alias("matches"),
+    agg = conditions_parsed.groupBy("parent_id").agg(
+        F.max("weather_name").alias("weather_name"),
+        F.max("weather_description").alias("weather_description"),
+        F.max(F.struct("weather_name", "weather_description")).alias("top"),
     )
-    return (
-        flagged.groupBy("parent_id")
-        .agg(
-            F.first("weather_name").alias("weather_name"),
-            F.first("weather_description").alias("weather_description"),
-            F.max(F.col("matches").cast("int")).alias("any_match"),
-        )
-        .where(F.col("any_match") == 0)
-        .drop("any_match")
+    return agg.where(~F.col("top.weather_description").eqNullSafe(F.col("weather_description"))).select(
+        "parent_id", "weather_name", "weather_description"
     )
 
 
