@@ -113,6 +113,18 @@ def daily_general_report(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_
     return _models(spark, folder, "daily_general_report", run_id, run_time)["daily_general_report"]
 
 
+def daily_report_current(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """The daily report over the current version of each reading and pollution record.
+
+    Re-ingested and repeated copies of a (place, second) are reduced to the latest one
+    before staging, so every reading and pollution record counts once.
+    """
+    weather = quality.latest_copies(table(spark, folder, "weather_hourly"))
+    air = quality.latest_copies(table(spark, folder, "air_hourly"))
+    return pipeline.build_tables(spark, weather, air, run_id, run_time, "daily_general_report")[
+        "daily_general_report"]
+
+
 def next_day_rain(spark, folder) -> DataFrame:
     return reports.next_day_rain(daily_general_report(spark, folder))
 

@@ -67,6 +67,22 @@ def dedup_latest(weather: DataFrame) -> DataFrame:
     return merge_latest(rows.withColumn("copies", F.lit(1).cast("bigint")))
 
 
+def latest_copies(raw: DataFrame) -> DataFrame:
+    """Raw rows reduced to the latest copy of each (place, second), all columns kept.
+
+    The copy with the greatest ingestion time, then run id, wins; remaining exact ties
+    are broken by the row's other values, so the result is deterministic. ``max`` over
+    a struct aggregates map-side, so heavily repeated keys shrink before the shuffle.
+    """
+    others = [c for c in raw.columns if c not in ("ingested_at", "ingestion_id")]
+    ranked = F.struct(
+        parse_ntz("ingested_at").alias("__t"), F.col("ingestion_id"), F.col("ingested_at"),
+        *[F.col(f"`{c}`") for c in others],
+    )
+    best = raw.groupBy(file_stem("path").alias("__place"), F.col("dt").alias("__dt")).agg(F.max(ranked).alias("b"))
+    return best.select(*[F.col(f"b.`{c}`").alias(c) for c in raw.columns])
+
+
 def merge_latest(partials: DataFrame) -> DataFrame:
     """Combine (location, dt, v, copies) rows into the current reading per key."""
     return (

@@ -59,6 +59,23 @@ def stage_all(raw_weather: DataFrame, raw_air: DataFrame, run_id: str, run_time:
     return tables
 
 
+def stage_datasets(spark, raw_root: str, lake: Lake, datasets: dict[str, tuple[str, ...]], run_id: str,
+                   run_time: datetime, key_columns: tuple[str, ...] = ("path", "dt")) -> dict[str, DataFrame]:
+    """Stage every named raw JSON dataset under ``raw_root`` and overwrite all resulting tables.
+
+    ``datasets`` maps a dataset folder name to the root columns it must always have. Each
+    dataset is read once (all history), flattened into its root and child tables, stamped,
+    and written to the bronze layer.
+    """
+    from aerolith.sources.raw import read_raw_json
+
+    written: dict[str, DataFrame] = {}
+    for name, expected in datasets.items():
+        raw = read_raw_json(spark, f"{raw_root.rstrip('/')}/{name}")
+        written.update(write_bronze(lake, stage(raw, name, run_id, run_time, expected, key_columns)))
+    return written
+
+
 def write_bronze(lake: Lake, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Overwrite every bronze table and return readers of the written files."""
     return {name: lake.write(df, "bronze", name) for name, df in tables.items()}

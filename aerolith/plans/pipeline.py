@@ -78,3 +78,21 @@ def preview(spark: SparkSession, raw_weather: DataFrame, raw_air: DataFrame, run
             run_time: datetime) -> DataFrame:
     """Dry run: every model is computed and chained, nothing is written; returns the ml table."""
     return build_tables(spark, raw_weather, raw_air, run_id, run_time, "rain_prediction")["rain_prediction"]
+
+
+def ingest_and_refresh(spark: SparkSession, pages: DataFrame, places: DataFrame, lake: Lake, run_id: str,
+                       run_time: datetime, source: str = "SkyData") -> DataFrame:
+    """End to end: API responses -> raw files -> bronze -> silver -> gold -> ml, one run id.
+
+    Records are written to ``<lake>/raw`` (replacing only the place-days they cover), and
+    the layers are then rebuilt from all raw history found there.
+    """
+    from aerolith.operators import ingest
+    from aerolith.sources.raw import read_raw_partitioned
+
+    raw_root = f"{lake.root}/raw"
+    records = ingest.raw_records(pages, places, source=source, ingestion_id=run_id, run_start=run_time)
+    ingest.write_raw(records.where("location IS NOT NULL"), raw_root)
+    weather = read_raw_partitioned(spark, raw_root, "weather")
+    air = read_raw_partitioned(spark, raw_root, "air_pollution")
+    return refresh_all_layers(spark, weather, air, lake, run_id, run_time)

@@ -39,3 +39,42 @@ def test_ingested_records_run_through_the_pipeline(spark, data_dir, scratch):
     assert weather.first().path.startswith("raw/weather/")
     tables = pipeline.build_tables(spark, weather, air, *RUN, "daily_general_report")
     assert tables["daily_general_report"].count() > 0
+
+
+def test_generic_datasets_are_staged_with_all_their_tables(spark, scratch):
+    from aerolith.plans.bronze import stage_datasets
+    from aerolith.plans.lake import Lake
+
+    day = scratch / "raw" / "events" / "2025-01-01"
+    day.mkdir(parents=True)
+    # made-up nested records without a dt: keyed by their own id
+    records = [{"id": 1, "general": {"clouds": 10}, "events": [{"id": 7, "name": "storm"}]},
+               {"id": 2, "general": {"clouds": 20}, "events": []}]
+    (day / "site.json").write_text(json.dumps(records))
+    lake = Lake(spark, str(scratch / "lake"))
+    written = stage_datasets(spark, str(scratch / "raw"), lake, {"events": ("rain__mmh",)}, *RUN,
+                             key_columns=("id",))
+    assert sorted(written) == ["events", "events__events"]
+    assert lake.read("bronze", "events").count() == 2
+    child = lake.read("bronze", "events__events").collect()
+    assert [(r.parent_id, r.name, r.staged_id) for r in child] == [("1", "storm", "raw-run")]
+
+
+def test_end_to_end_run_from_responses(spark, data_dir, scratch):
+    import pytest
+
+    from aerolith.plans.chain import ModelFailed
+    from aerolith.plans.lake import Lake
+    from aerolith.sources import api
+
+    d = str(data_dir / "sf0.001")
+    pages = spark.read.parquet(f"{d}/api_pages.parquet")
+    places = geocode(spark.read.parquet(f"{d}/place_list.parquet"), spark.read.parquet(f"{d}/geo_hits.parquet"))
+    # responses holding text where a number belongs stop the typed models
+    with pytest.raises(ModelFailed, match="weather_parsed"):
+        pipeline.ingest_and_refresh(spark, pages, places, Lake(spark, str(scratch / "dirty")), *RUN)
+    clean = pages.join(api.strict_cast_failures(pages).select("request_id"), "request_id", "left_anti")
+    lake = Lake(spark, str(scratch / "lake"))
+    ml = pipeline.ingest_and_refresh(spark, clean, places, lake, *RUN)
+    assert ml.count() > 0
+    assert lake.read("bronze", "weather").select("ingestion_id").distinct().first()[0] == "raw-run"

@@ -140,3 +140,26 @@ def test_slug_and_strict_mapping(spark):
     bad = spark.createDataFrame([("x",)], "t string")
     with pytest.raises(Exception, match="unmapped"):
         bad.select(map_strict("t", {"a": "A"})).collect()
+
+
+def test_current_report_counts_each_reading_once(spark, data_dir):
+    import pandas as pd
+
+    from aerolith import jobs
+    from aerolith.operators import quality
+
+    d = str(data_dir / "odd")
+    for name in ("weather_hourly", "air_hourly"):
+        raw = jobs.table(spark, d, name)
+        latest = quality.latest_copies(raw).toPandas()
+        everything = raw.toPandas()
+        stem = everything.path.str.rsplit("/", n=1).str[-1].str.replace(r"\.json$", "", regex=True)
+        keys = pd.DataFrame({"s": stem, "dt": everything.dt, "t": pd.to_datetime(everything.ingested_at),
+                             "i": everything.ingestion_id})
+        best = keys.sort_values(["t", "i"]).groupby(["s", "dt"]).tail(1)
+        assert len(latest) == len(best)
+        got = set(zip(latest.path.str.rsplit("/", n=1).str[-1].str.replace(r"\.json$", "", regex=True),
+                      latest.dt, latest.ingestion_id))
+        assert got == set(zip(best.s, best.dt, best.i))
+    report = jobs.daily_report_current(spark, d)
+    assert report.count() == jobs.daily_general_report(spark, d).count()
