@@ -100,18 +100,18 @@ def upsert_current_readings(spark, weather: DataFrame, root: str) -> DataFrame:
     merged days are checkpointed first, so no job reads the files it replaces. Running it
     again with the same input leaves the table unchanged.
     """
-    from aerolith.streaming.store import DayPartitionedStore
+    from aerolith.streaming.store import DayPartitionedStore, bucket_of, in_slices
 
     store = DayPartitionedStore(root)
-    new = dedup_latest(weather).withColumn("day", utc_day("dt"))
-    days = [r[0] for r in new.select("day").distinct().collect()]  # at most one row per calendar day
+    new = dedup_latest(weather).withColumns({"day": utc_day("dt"), "bucket": bucket_of("location")})
+    slices = [(r[0], r[1]) for r in new.select("day", "bucket").distinct().collect()]  # days x buckets at most
     try:
-        existing = store.read_table(spark).where(F.col("day").isin(days))
+        existing = store.read_table(spark).where(in_slices(slices))
         merged = existing.join(new.select("location", "dt"), ["location", "dt"], "left_anti").unionByName(new)
     except Exception:  # no table yet
         merged = new
     store.replace_days(merged.checkpoint(eager=True))
-    return store.read_table(spark).drop("day")
+    return store.read_table(spark).drop("day", "bucket")
 
 
 def hourly_completeness(weather: DataFrame, air: DataFrame) -> DataFrame:

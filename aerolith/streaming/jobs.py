@@ -25,7 +25,7 @@ from aerolith.operators.normalize import flatten
 from aerolith.plans import bronze
 from aerolith.plans.chain import Model, builtin_models
 from aerolith.session import strict_sql
-from aerolith.streaming.store import DayPartitionedStore, merge_batch
+from aerolith.streaming.store import DayPartitionedStore, bucket_of, merge_batch
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, fn=None,
@@ -60,18 +60,20 @@ def _dedup_partial(batch: DataFrame) -> DataFrame:
         F.struct("ingested_at", "ingestion_id", "temp", "rain").alias("v"),
         "copies",
         utc_day("dt").alias("day"),
+        bucket_of("location").alias("bucket"),
     )
 
 
 def start_dedup_readings(raw: DataFrame, root: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     store = DayPartitionedStore(root)
-    merge = merge_batch(store, _dedup_partial, lambda p: quality.merge_latest(p).withColumn("day", utc_day("dt")))
+    merge = merge_batch(store, _dedup_partial, lambda p: quality.merge_latest(p).withColumns(
+        {"day": utc_day("dt"), "bucket": bucket_of("location")}))
     return _start(raw, "dedup_readings", checkpoint, trigger, fn=merge)
 
 
 def read_current_readings(spark: SparkSession, root: str) -> DataFrame:
-    return DayPartitionedStore(root).read_table(spark).drop("day")
+    return DayPartitionedStore(root).read_table(spark).drop("day", "bucket")
 
 
 # --- daily report -------------------------------------------------------------------------
@@ -120,7 +122,8 @@ def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint
         days: set = set()
         for kind, store in (("weather", w_store), ("air_pollution", a_store)):
             rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
-            silver = _silver(rows, run_id, run_time, kind).withColumn("day", F.to_date("recorded_at"))
+            silver = _silver(rows, run_id, run_time, kind).withColumns(
+                {"day": F.to_date("recorded_at"), "bucket": bucket_of("location")})
             days |= set(store.write_partials(silver, batch_id))
         if not days:
             return
@@ -136,13 +139,13 @@ def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint
         ar.createOrReplaceTempView("air_pollution_parsed")
         with strict_sql(spark):
             merged = spark.sql(_report_model().sql)
-        report.replace_days(merged.withColumn("day", F.col("recorded_day")))
+        report.replace_days(merged.withColumns({"day": F.col("recorded_day"), "bucket": bucket_of("location")}))
 
     return _start(w.unionByName(a), "daily_report", checkpoint, trigger, fn=run)
 
 
 def read_daily_report(spark: SparkSession, root: str) -> DataFrame:
-    return DayPartitionedStore(root).read_table(spark).drop("day")
+    return DayPartitionedStore(root).read_table(spark).drop("day", "bucket")
 
 
 # --- API responses -> raw records ---------------------------------------------------------
@@ -155,13 +158,14 @@ def start_api_ingest(pages: DataFrame, places: DataFrame, root: str, checkpoint:
     slugs = ingest.geocoded_places(places).groupBy("lat", "lon").agg(F.min("location").alias("location"))
 
     def partial(batch: DataFrame) -> DataFrame:
-        return ingest.pick_latest(ingest.record_versions(batch)).withColumn("day", utc_day("dt"))
+        return ingest.pick_latest(ingest.record_versions(batch)).withColumns(
+            {"day": utc_day("dt"), "bucket": bucket_of("lat", "lon")})
 
     def merge(rows: DataFrame) -> DataFrame:
         best = ingest.pick_latest(rows)
         ingestion_id = f"{source}-{run_start.isoformat()}"
         return best.join(slugs, ["lat", "lon"], "left").select(
-            "endpoint", "lat", "lon", "location", "dt", utc_day("dt").alias("day"),
+            "endpoint", "lat", "lon", "location", "dt", utc_day("dt").alias("day"), bucket_of("lat", "lon").alias("bucket"),
             F.col("b.request_id").alias("request_id"),
             F.coalesce(F.col("b.n_fields"), F.lit(0)).cast("int").alias("n_fields"),
             F.lit(source).alias("source"), F.lit(ingestion_id).alias("ingestion_id"),
@@ -173,4 +177,4 @@ def start_api_ingest(pages: DataFrame, places: DataFrame, root: str, checkpoint:
 
 
 def read_api_records(spark: SparkSession, root: str) -> DataFrame:
-    return DayPartitionedStore(root).read_table(spark)
+    return DayPartitionedStore(root).read_table(spark).drop("bucket")
