@@ -92,18 +92,18 @@ def merge_latest(partials: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_readings(spark, weather: DataFrame, root: str) -> DataFrame:
+def upsert_current_readings(spark, weather: DataFrame, root: str, buckets: int = 64) -> DataFrame:
     """Upsert the current reading of every (place, second) in ``weather`` into a stored table.
 
-    The table is partitioned by UTC day; only the days present in the input are rewritten
-    (dynamic partition overwrite), keeping the stored rows whose key the input lacks. The
+    The table is partitioned by UTC day and place bucket; only the slices present in the
+    input are rewritten (dynamic partition overwrite), keeping stored rows the input lacks. The
     merged days are checkpointed first, so no job reads the files it replaces. Running it
     again with the same input leaves the table unchanged.
     """
     from aerolith.streaming.store import DayPartitionedStore, bucket_of, in_slices
 
     store = DayPartitionedStore(root)
-    new = dedup_latest(weather).withColumns({"day": utc_day("dt"), "bucket": bucket_of("location")})
+    new = dedup_latest(weather).withColumns({"day": utc_day("dt"), "bucket": bucket_of("location", buckets=buckets)})
     slices = [(r[0], r[1]) for r in new.select("day", "bucket").distinct().collect()]  # days x buckets at most
     try:
         existing = store.read_table(spark).where(in_slices(slices))

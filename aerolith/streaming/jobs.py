@@ -3,6 +3,8 @@
 Each ``start_*`` function takes streaming DataFrames (any file or message source), the
 folder to keep results in and a checkpoint location, and returns the running
 ``StreamingQuery``. Results can be read at any time with the matching ``read_*``.
+``buckets`` sets how many place slices a day is split into: size it so a slice of a day
+is a comfortable task (the default suits large volumes; small feeds want a few).
 
 - raw weather -> bronze ``weather``: stateless, appended by the file sink (exactly once);
 - raw weather -> current reading per (place, second): merged per batch, newest wins;
@@ -25,7 +27,7 @@ from aerolith.operators.normalize import flatten
 from aerolith.plans import bronze
 from aerolith.plans.chain import Model, builtin_models
 from aerolith.session import strict_sql
-from aerolith.streaming.store import DayPartitionedStore, bucket_of, merge_batch
+from aerolith.streaming.store import DEFAULT_BUCKETS, DayPartitionedStore, bucket_of, merge_batch
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, fn=None,
@@ -52,23 +54,24 @@ def start_bronze_weather(raw: DataFrame, target: str, checkpoint: str, run_id: s
 
 # --- current reading per place and second -------------------------------------------------
 
-def _dedup_partial(batch: DataFrame) -> DataFrame:
-    reduced = quality.dedup_latest(batch)
-    # keep the mergeable form: the winner as one struct and the copy count
-    return reduced.select(
-        "location", "dt",
-        F.struct("ingested_at", "ingestion_id", "temp", "rain").alias("v"),
-        "copies",
-        utc_day("dt").alias("day"),
-        bucket_of("location").alias("bucket"),
-    )
+def start_dedup_readings(raw: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                         buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Merge arriving raw weather into the current reading per (place, second)."""
+    store = DayPartitionedStore(root)
 
+    def partial(batch: DataFrame) -> DataFrame:
+        reduced = quality.dedup_latest(batch)
+        # keep the mergeable form: the winner as one struct and the copy count
+        return reduced.select(
+            "location", "dt",
+            F.struct("ingested_at", "ingestion_id", "temp", "rain").alias("v"),
+            "copies",
+            utc_day("dt").alias("day"),
+            bucket_of("location", buckets=buckets).alias("bucket"),
+        )
 
-def start_dedup_readings(raw: DataFrame, root: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    store = DayPartitionedStore(root)
-    merge = merge_batch(store, _dedup_partial, lambda p: quality.merge_latest(p).withColumns(
-        {"day": utc_day("dt"), "bucket": bucket_of("location")}))
+    merge = merge_batch(store, partial, lambda p: quality.merge_latest(p).withColumns(
+        {"day": utc_day("dt"), "bucket": bucket_of("location", buckets=buckets)}))
     return _start(raw, "dedup_readings", checkpoint, trigger, fn=merge)
 
 
@@ -98,7 +101,7 @@ def _report_model() -> Model:
 
 
 def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint: str, run_id: str = "stream",
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep ``daily_general_report`` current as weather and pollution records stream in.
 
     Both streams are unioned into one query (so one checkpoint covers both offsets); each
@@ -123,7 +126,7 @@ def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint
         for kind, store in (("weather", w_store), ("air_pollution", a_store)):
             rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
             silver = _silver(rows, run_id, run_time, kind).withColumns(
-                {"day": F.to_date("recorded_at"), "bucket": bucket_of("location")})
+                {"day": F.to_date("recorded_at"), "bucket": bucket_of("location", buckets=buckets)})
             days |= set(store.write_partials(silver, batch_id))
         if not days:
             return
@@ -139,7 +142,8 @@ def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint
         ar.createOrReplaceTempView("air_pollution_parsed")
         with strict_sql(spark):
             merged = spark.sql(_report_model().sql)
-        report.replace_days(merged.withColumns({"day": F.col("recorded_day"), "bucket": bucket_of("location")}))
+        report.replace_days(merged.withColumns(
+            {"day": F.col("recorded_day"), "bucket": bucket_of("location", buckets=buckets)}))
 
     return _start(w.unionByName(a), "daily_report", checkpoint, trigger, fn=run)
 
@@ -151,7 +155,8 @@ def read_daily_report(spark: SparkSession, root: str) -> DataFrame:
 # --- API responses -> raw records ---------------------------------------------------------
 
 def start_api_ingest(pages: DataFrame, places: DataFrame, root: str, checkpoint: str, source: str = "SkyData",
-                     run_start: datetime | None = None, trigger: dict | None = None) -> StreamingQuery:
+                     run_start: datetime | None = None, trigger: dict | None = None,
+                     buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Ingest recorded responses as they arrive; a later response for a record replaces it."""
     store = DayPartitionedStore(root)
     run_start = run_start or datetime.now(timezone.utc).replace(tzinfo=None)
@@ -159,13 +164,14 @@ def start_api_ingest(pages: DataFrame, places: DataFrame, root: str, checkpoint:
 
     def partial(batch: DataFrame) -> DataFrame:
         return ingest.pick_latest(ingest.record_versions(batch)).withColumns(
-            {"day": utc_day("dt"), "bucket": bucket_of("lat", "lon")})
+            {"day": utc_day("dt"), "bucket": bucket_of("lat", "lon", buckets=buckets)})
 
     def merge(rows: DataFrame) -> DataFrame:
         best = ingest.pick_latest(rows)
         ingestion_id = f"{source}-{run_start.isoformat()}"
         return best.join(slugs, ["lat", "lon"], "left").select(
-            "endpoint", "lat", "lon", "location", "dt", utc_day("dt").alias("day"), bucket_of("lat", "lon").alias("bucket"),
+            "endpoint", "lat", "lon", "location", "dt", utc_day("dt").alias("day"),
+            bucket_of("lat", "lon", buckets=buckets).alias("bucket"),
             F.col("b.request_id").alias("request_id"),
             F.coalesce(F.col("b.n_fields"), F.lit(0)).cast("int").alias("n_fields"),
             F.lit(source).alias("source"), F.lit(ingestion_id).alias("ingestion_id"),
