@@ -74,6 +74,30 @@ def hours_between(later_ntz: Column | str, epoch_seconds: Column | str) -> Colum
     return (utc_epoch_micros(later_ntz) - _col(epoch_seconds).cast("bigint") * 1_000_000) / 3.6e9
 
 
+DEFAULT_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
+
+
+def parse_timestamp(text: Column | str, pattern: str = DEFAULT_TIMESTAMP_PATTERN) -> Column:
+    """Text in a configurable pattern to a zoneless timestamp (NULL when it does not match)."""
+    return F.to_timestamp_ntz(_col(text), F.lit(pattern))
+
+
+def format_timestamp(ts: Column | str, pattern: str = DEFAULT_TIMESTAMP_PATTERN) -> Column:
+    """A timestamp rendered as text in a configurable pattern."""
+    return F.date_format(_col(ts), pattern)
+
+
+def timestamp_to_epoch(ts: Column | str) -> Column:
+    """Whole epoch seconds of a zoneless timestamp read as UTC (``unix_seconds`` rejects NTZ)."""
+    return F.floor(utc_epoch_micros(ts) / 1_000_000).cast("bigint")
+
+
+def day_bounds(ts: Column | str) -> tuple[Column, Column]:
+    """00:00:00 and 23:59:59 of a zoneless timestamp's day, both zoneless."""
+    start = F.to_date(_col(ts)).cast("timestamp_ntz")
+    return start, start + F.make_dt_interval(secs=F.lit(SECONDS_PER_DAY - 1))
+
+
 def kelvin_to_celsius(c: Column | str) -> Column:
     return _col(c).cast("double") - 273.15
 

@@ -163,3 +163,34 @@ def test_current_report_counts_each_reading_once(spark, data_dir):
         assert got == set(zip(best.s, best.dt, best.i))
     report = jobs.daily_report_current(spark, d)
     assert report.count() == jobs.daily_general_report(spark, d).count()
+
+
+def test_timestamp_helpers_are_zone_free(spark):
+    from aerolith.functions import day_bounds, format_timestamp, parse_timestamp, timestamp_to_epoch
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-12-01 01:02:03",)], "t string")
+        ts = parse_timestamp("t")
+        lo, hi = day_bounds(ts)
+        row = df.select(timestamp_to_epoch(ts).alias("e"), format_timestamp(lo, "yyyy-MM-dd'T'HH:mm:ss").alias("lo"),
+                        hi.alias("hi")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.e == 1764550923
+    assert row.lo == "2025-12-01T00:00:00"
+    assert row.hi == datetime(2025, 12, 1, 23, 59, 59)
+
+
+def test_cost_csv_is_read_with_a_fixed_schema(spark, scratch):
+    from aerolith.operators import costs
+
+    path = scratch / "costs.csv"
+    path.write_text("UsageDate,ResourceId,ResourceType,Cost,Currency\n"
+                    "2025-10-02,/sub/x,microsoft.storage/storageaccounts,1.250000,EUR\n"
+                    "2025-12-20,/sub/y,microsoft.databricks/workspaces,-0.5,EUR\n")
+    export = costs.read_cost_csv(spark, str(path))
+    assert [f.dataType.typeName() for f in export.schema.fields] == ["date", "string", "string", "double", "string"]
+    row = costs.period_totals(export, date(2026, 1, 1)).first()
+    assert (row.total_cost, row.development_cost, row.running_cost) == (0.75, 1.25, -0.5)
