@@ -126,8 +126,11 @@ def start_daily_report(weather: DataFrame, air: DataFrame, root: str, checkpoint
         for kind, store in (("weather", w_store), ("air_pollution", a_store)):
             rows = batch.where(F.col("kind") == kind).select(f"{kind}.*")
             silver = _silver(rows, run_id, run_time, kind).withColumns(
-                {"day": F.to_date("recorded_at"), "bucket": bucket_of("location", buckets=buckets)})
-            days |= set(store.write_partials(silver, batch_id))
+                {"day": F.to_date("recorded_at"), "bucket": bucket_of("location", buckets=buckets)}).persist()
+            try:
+                days |= set(store.write_partials(silver, batch_id))
+            finally:
+                silver.unpersist()
         if not days:
             return
         days_list = sorted(days)

@@ -54,7 +54,9 @@ class DayPartitionedStore:
         The slice list is bounded by calendar days times buckets, whatever the batch size.
         """
         slices = [(r[0], r[1]) for r in df.select(DAY, BUCKET).distinct().collect()]
-        df.write.mode("overwrite").partitionBy(DAY, BUCKET).parquet(f"{self.partials}/batch={batch_id}")
+        # one task per slice writes it, so each slice gets one file instead of one per task
+        (df.repartition(DAY, BUCKET).write.mode("overwrite").partitionBy(DAY, BUCKET)
+         .parquet(f"{self.partials}/batch={batch_id}"))
         return slices
 
     def read_partials(self, spark: SparkSession, slices: list) -> DataFrame | None:
@@ -66,7 +68,7 @@ class DayPartitionedStore:
 
     def replace_days(self, merged: DataFrame) -> None:
         """Replace the (day, bucket) partitions present in ``merged``; others stay as they are."""
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition(DAY, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY, BUCKET).parquet(self.table))
 
     def read_table(self, spark: SparkSession) -> DataFrame:
@@ -89,7 +91,11 @@ def merge_batch(store: DayPartitionedStore, partial: Callable[[DataFrame], DataF
     """A ``foreachBatch`` function: ``partial`` reduces a batch, ``merge`` combines partials."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        slices = store.write_partials(partial(batch), batch_id)
+        reduced = partial(batch).persist()  # listed and written: compute the batch once
+        try:
+            slices = store.write_partials(reduced, batch_id)
+        finally:
+            reduced.unpersist()
         if not slices:
             return
         rows = store.read_partials(batch.sparkSession, slices)
