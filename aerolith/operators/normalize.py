@@ -72,6 +72,27 @@ def _get(base: Column, path: tuple[str, ...]) -> Column:
     return out
 
 
+class MissingPath(KeyError):
+    """A key path that the records' schema does not have."""
+
+
+def nested_get(df: DataFrame, path: tuple[str, ...], safe: bool = True) -> Column:
+    """The value at a key path of a nested DataFrame.
+
+    A path outside the schema gives NULL in safe mode and raises :class:`MissingPath`
+    otherwise; a missing object *value* (a NULL struct) always gives NULL.
+    """
+    data_type: DataType = df.schema
+    for key in path:
+        fields = {f.name: f.dataType for f in data_type.fields} if isinstance(data_type, StructType) else {}
+        if key not in fields:
+            if safe:
+                return F.lit(None)
+            raise MissingPath(".".join(path))
+        data_type = fields[key]
+    return _get(F.col(f"`{path[0]}`"), path[1:])
+
+
 def as_text(c: Column, data_type: DataType) -> Column:
     """Render a leaf as text: the source token for numbers and booleans, JSON for maps."""
     if isinstance(data_type, MapType):

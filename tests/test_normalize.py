@@ -86,3 +86,14 @@ def test_flattening_properties(spark, records):
     assert tables["t__arr"].join(parents, "parent_id", "left_anti").count() == 0
     child_keys = tables["t__arr"].select("parent_id").distinct()
     assert child_keys.count() <= len(records)
+
+
+def test_nested_get_is_null_or_raises_for_missing_paths(spark, scratch):
+    from aerolith.operators.normalize import MissingPath, nested_get
+
+    df = frame(spark, scratch, [{"id": 1, "o": {"id": 9}}, {"id": 2}])
+    got = sorted(df.select(nested_get(df, ("o", "id")).alias("v")).collect(), key=lambda r: str(r.v))
+    assert [r.v for r in got] == ["9", None]
+    assert df.select(nested_get(df, ("o", "nope")).alias("v")).first().v is None
+    with pytest.raises(MissingPath):
+        nested_get(df, ("o", "nope"), safe=False)
