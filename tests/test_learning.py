@@ -1,4 +1,4 @@
-"""Climate clusters form a converged k-means partition; the rain classifier beats the baseline."""
+"""Climate clusters form a converged k-means partition; the rain classifier beats always predicting the commonest class."""
 
 from datetime import date
 
