@@ -194,3 +194,20 @@ def test_cost_csv_is_read_with_a_fixed_schema(spark, scratch):
     assert [f.dataType.typeName() for f in export.schema.fields] == ["date", "string", "string", "double", "string"]
     row = costs.period_totals(export, date(2026, 1, 1)).first()
     assert (row.total_cost, row.development_cost, row.running_cost) == (0.75, 1.25, -0.5)
+
+
+@pytest.mark.parametrize("name", ["weather_parsed", "daily_general_report", "bucket_by_day", "late_arrivals",
+                                  "resume_ingestion", "request_plan"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    from aerolith import jobs
+
+    d = str(data_dir / "sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = getattr(jobs, name)(spark, d).collect()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = getattr(jobs, name)(spark, d).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert sorted(map(tuple, utc), key=str) == sorted(map(tuple, shifted), key=str)
