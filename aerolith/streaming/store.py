@@ -54,8 +54,9 @@ class DayPartitionedStore:
         The slice list is bounded by calendar days times buckets, whatever the batch size.
         """
         slices = [(r[0], r[1]) for r in df.select(DAY, BUCKET).distinct().collect()]
-        # one task per slice writes it, so each slice gets one file instead of one per task
-        (df.repartition(DAY, BUCKET).write.mode("overwrite").partitionBy(DAY, BUCKET)
+        # a slice is written by one task where it fits (one file, not one per task); AQE
+        # splits a slice that is too large
+        (df.hint("rebalance", DAY, BUCKET).write.mode("overwrite").partitionBy(DAY, BUCKET)
          .parquet(f"{self.partials}/batch={batch_id}"))
         return slices
 
@@ -68,7 +69,7 @@ class DayPartitionedStore:
 
     def replace_days(self, merged: DataFrame) -> None:
         """Replace the (day, bucket) partitions present in ``merged``; others stay as they are."""
-        (merged.repartition(DAY, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", DAY, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY, BUCKET).parquet(self.table))
 
     def read_table(self, spark: SparkSession) -> DataFrame:
