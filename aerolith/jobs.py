@@ -66,49 +66,60 @@ def _models(spark, folder, last, run_id, run_time, weather=True, air=True) -> di
 # --- bronze -------------------------------------------------------------------------------
 
 def stage_bronze_weather(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Bronze ``weather``: one text column per leaf of every raw weather record, with run stamps."""
     return _models(spark, folder, "weather_parsed", run_id, run_time, air=False)["weather"]
 
 
 def stage_bronze_conditions(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Bronze ``weather__weather``: one text row per condition element, linked by ``<path>-<dt>``."""
     return _models(spark, folder, "weather_parsed", run_id, run_time, air=False)["weather__weather"]
 
 
 def stage_bronze_air_pollution(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Bronze ``air_pollution``: one text column per leaf of every raw pollution record."""
     return _models(spark, folder, "air_pollution_parsed", run_id, run_time, weather=False)["air_pollution"]
 
 
 # --- silver, gold, ml ---------------------------------------------------------------------
 
 def weather_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Typed silver readings: Celsius temperatures, UTC reading time, place and reading key."""
     return _models(spark, folder, "weather_parsed", run_id, run_time, air=False)["weather_parsed"]
 
 
 def conditions_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Typed silver condition rows keyed to their reading by ``<place>-<dt>``."""
     return _models(spark, folder, "weather__weather_parsed", run_id, run_time, air=False)["weather__weather_parsed"]
 
 
 def air_pollution_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Typed silver pollution readings with UTC time, place and key."""
     return _models(spark, folder, "air_pollution_parsed", run_id, run_time, weather=False)["air_pollution_parsed"]
 
 
 def collapse_conditions(spark, folder) -> DataFrame:
+    """Greatest condition name and, independently, description per reading key."""
     return reports.collapse_conditions(conditions_parsed(spark, folder))
 
 
 def condition_conflicts(spark, folder) -> DataFrame:
+    """Reading keys whose collapsed name and description never occur in one condition row."""
     return reports.condition_conflicts(conditions_parsed(spark, folder))
 
 
 def weather_rich(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Silver readings with their collapsed condition name and description."""
     return _models(spark, folder, "weather_rich", run_id, run_time, air=False)["weather_rich"]
 
 
 def weather_with_pollution(spark, folder) -> DataFrame:
+    """Readings paired with the pollution records of the same place and second."""
     t = _models(spark, folder, "weather_rich", DEFAULT_RUN_ID, DEFAULT_RUN_TIME)
     return reports.weather_with_pollution(t["weather_rich"], t["air_pollution_parsed"])
 
 
 def daily_general_report(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Per place and UTC day: weather averages, extremes, rain totals, air quality."""
     return _models(spark, folder, "daily_general_report", run_id, run_time)["daily_general_report"]
 
 
@@ -125,19 +136,23 @@ def daily_report_current(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_
 
 
 def next_day_rain(spark, folder) -> DataFrame:
+    """Each place-day beside the rain of the place's next reported day and the gap to it."""
     return reports.next_day_rain(daily_general_report(spark, folder))
 
 
 def rain_prediction(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Training table: daily weather labelled with the next reported day's rain class."""
     return _models(spark, folder, "rain_prediction", run_id, run_time)["rain_prediction"]
 
 
 def rain_label_balance(spark, folder) -> DataFrame:
+    """Rows per rain label, with last rows and rows followed by a calendar gap."""
     t = _models(spark, folder, "rain_prediction", DEFAULT_RUN_ID, DEFAULT_RUN_TIME)
     return reports.rain_label_balance(t["rain_prediction"], reports.next_day_rain(t["daily_general_report"]))
 
 
 def pollution_without_weather(spark, folder) -> DataFrame:
+    """Pollution records the report drops because no reading shares their key."""
     t = _models(spark, folder, "air_pollution_parsed", DEFAULT_RUN_ID, DEFAULT_RUN_TIME)
     return reports.pollution_without_weather(t["weather_parsed"], t["air_pollution_parsed"])
 
@@ -146,6 +161,7 @@ def pollution_without_weather(spark, folder) -> DataFrame:
 
 def refresh_all_layers(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
                        lake_root: str | None = None) -> DataFrame:
+    """Rebuild and store bronze, silver, gold and ml under ``lake_root``; returns the ml table."""
     lake = default_lake(spark, lake_root)
     return pipeline.refresh_all_layers(
         spark, table(spark, folder, "weather_hourly"), table(spark, folder, "air_hourly"), lake, run_id, run_time
@@ -153,6 +169,7 @@ def refresh_all_layers(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RU
 
 
 def model_preview(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """The same model chain as a dry run: nothing is written; returns the ml table."""
     return pipeline.preview(
         spark, table(spark, folder, "weather_hourly"), table(spark, folder, "air_hourly"), run_id, run_time
     )
@@ -166,11 +183,13 @@ def _user_model(spark, folder, name, lake_root, run_id, run_time) -> DataFrame:
 
 def recording_count(spark, folder, lake_root: str | None = None, run_id=DEFAULT_RUN_ID,
                     run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Example user model over the enriched readings, stored under its file name."""
     return _user_model(spark, folder, "recording_count", lake_root, run_id, run_time)
 
 
 def run_sql_model(spark, folder, lake_root: str | None = None, run_id=DEFAULT_RUN_ID,
                   run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Example user SQL model (readings per place) run after the built-in ones and stored."""
     return _user_model(spark, folder, "location_recordings", lake_root, run_id, run_time)
 
 
@@ -183,50 +202,62 @@ def _raw(spark, folder):
 
 
 def duplicate_readings(spark, folder) -> DataFrame:
+    """Keys recorded more than once, with copies, distinct versions and runs."""
     return quality.duplicate_readings(*_raw(spark, folder))
 
 
 def dedup_latest_readings(spark, folder) -> DataFrame:
+    """Current reading per place and second: the most recently ingested copy."""
     return quality.dedup_latest(table(spark, folder, "weather_hourly"))
 
 
 def hourly_completeness(spark, folder) -> DataFrame:
+    """Hours with a reading per endpoint, place and UTC day."""
     return quality.hourly_completeness(*_raw(spark, folder))
 
 
 def missing_place_days(spark, folder) -> DataFrame:
+    """Days without readings between a place's first and last day."""
     return quality.missing_place_days(*_raw(spark, folder))
 
 
 def late_arrivals(spark, folder, threshold_hours: float = 48.0) -> DataFrame:
+    """How late readings arrive after their hour; rows above the threshold count as late."""
     return quality.late_arrivals(*_raw(spark, folder), threshold_hours=threshold_hours)
 
 
 def ingestion_runs(spark, folder) -> DataFrame:
+    """Per ingestion run: rows, files, places, covered seconds, start and end."""
     return quality.ingestion_runs(*_raw(spark, folder))
 
 
 def last_saved_date(spark, folder) -> DataFrame:
+    """First and last saved day folder per endpoint and place."""
     return quality.last_saved_date(*_raw(spark, folder))
 
 
 def bucket_by_day(spark, folder, zone: str = "Europe/Madrid") -> DataFrame:
+    """Records per local day of ``dt`` in ``zone``, and those filed under another folder day."""
     return quality.bucket_by_day(*_raw(spark, folder), zone=zone)
 
 
 def raw_after_refetch(spark, folder) -> DataFrame:
+    """Per place-day folder: the latest run, rows it keeps and rows it replaces."""
     return quality.raw_after_refetch(*_raw(spark, folder))
 
 
 def quarantine_bad_readings(spark, folder) -> DataFrame:
+    """Every raw weather row with the first quality rule it breaks (NULL when clean)."""
     return quality.classify_readings(table(spark, folder, "weather_hourly")).select("path", "dt", "reason")
 
 
 def approx_distinct_places_per_day(spark, folder) -> DataFrame:
+    """Approximate distinct places per endpoint and UTC day (HLL sketches)."""
     return sketches.distinct_places_per_day(*_raw(spark, folder))
 
 
 def approx_pollutant_quantiles(spark, folder) -> DataFrame:
+    """Approximate p50/p90/p99 of fine particles and nitrogen dioxide per place."""
     return sketches.pollutant_quantiles(table(spark, folder, "air_hourly"))
 
 
@@ -237,25 +268,30 @@ def _places(spark, folder) -> DataFrame:
 
 
 def geocode_places(spark, folder) -> DataFrame:
+    """The place list with entries lacking coordinates completed from the first geocoder hit."""
     return places.geocode(_places(spark, folder), table(spark, folder, "geo_hits"))
 
 
 def place_slug_collisions(spark, folder) -> DataFrame:
+    """Slugs shared by several distinct place names."""
     return places.slug_collisions(geocode_places(spark, folder))
 
 
 def request_plan(spark, folder, start_date: date = date(2025, 12, 1), end_date: date = date(2025, 12, 7),
                  endpoints=None) -> DataFrame:
+    """One request per geocoded place, endpoint and day of the window."""
     return ingest.request_plan(geocode_places(spark, folder), start_date, end_date, endpoints)
 
 
 def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date | None = None) -> DataFrame:
+    """Window still to fetch per endpoint and place, from saved history up to ``as_of`` - 1."""
     weather, air = _raw(spark, folder)
     return ingest.resume_windows(weather, air, _places(spark, folder), as_of, start)
 
 
 def ingest_api_history(spark, folder, source: str = "SkyData", run_start: datetime = DEFAULT_RUN_TIME,
                        destinations: list[str] | None = None) -> DataFrame:
+    """Latest copy of every record the API returned, with place, day and audit stamps."""
     recs = ingest.raw_records(_pages(spark, folder), geocode_places(spark, folder),
                               source=source, run_start=run_start)
     if destinations:
@@ -271,26 +307,32 @@ def _pages(spark, folder) -> DataFrame:
 
 
 def source_weather(spark, folder) -> DataFrame:
+    """Typed weather records of usable recorded responses."""
     return api.typed_weather(_pages(spark, folder))
 
 
 def source_air_pollution(spark, folder) -> DataFrame:
+    """Typed pollution records of usable recorded responses."""
     return api.typed_air_pollution(_pages(spark, folder))
 
 
 def strict_cast_check(spark, folder) -> DataFrame:
+    """Numeric fields of recorded records whose JSON value is not a (whole) number."""
     return api.strict_cast_failures(_pages(spark, folder))
 
 
 def failed_api_requests(spark, folder) -> DataFrame:
+    """Unusable responses, why, and whether a later identical request succeeded."""
     return api.failed_requests(_pages(spark, folder))
 
 
 def page_coverage(spark, folder) -> DataFrame:
+    """Per request chain: hours asked for, hours delivered, pages and requests."""
     return ingest.page_coverage(_pages(spark, folder))
 
 
 def api_records_outside_window(spark, folder) -> DataFrame:
+    """Recorded records whose time lies outside their request's window."""
     return ingest.records_outside_window(_pages(spark, folder))
 
 
@@ -306,15 +348,18 @@ def _api_frames(spark, folder):
 
 
 def discover_schema(spark, folder) -> DataFrame:
+    """Every table and column flattening the recorded records would produce, with fill counts."""
     parts = [c for c in (json_tables.column_counts(f) for f in _api_frames(spark, folder)) if c is not None]
     return _union(parts)
 
 
 def api_child_rows(spark, folder) -> DataFrame:
+    """One row per element of every array in recorded records, linked to its parent."""
     return _union([json_tables.child_rows(f) for f in _api_frames(spark, folder) if f.table != f.endpoint])
 
 
 def flatten_api_records(spark, folder) -> DataFrame:
+    """All-text root table per endpoint (unioned, with ``endpoint``), a column per leaf."""
     roots = [json_tables.text_table(f, ("request_id", "pos")) for f in _api_frames(spark, folder)
              if f.table == f.endpoint]
     return _union(roots, allow_missing=True)
@@ -351,22 +396,27 @@ def _costs(spark, folder) -> DataFrame:
 
 
 def cost_report(spark, folder, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    """Cost per period, day and category, with category position and period total."""
     return costs.report(_costs(spark, folder), as_of)
 
 
 def cost_period_totals(spark, folder, as_of: date = date(2026, 1, 1)) -> DataFrame:
+    """Total, development, development without Databricks, and running cost."""
     return costs.period_totals(_costs(spark, folder), as_of)
 
 
 def cost_daily_by_category(spark, folder, lo: date | None = None, hi: date | None = None) -> DataFrame:
+    """Cost per day and category within [lo, hi]."""
     return costs.daily_by_category(_costs(spark, folder), lo, hi)
 
 
 def cost_category_order(spark, folder, order=costs.CATEGORY_ORDER) -> DataFrame:
+    """Each category's total with its position in ``order``."""
     return costs.category_order(_costs(spark, folder), order)
 
 
 def map_resource_category(spark, folder) -> DataFrame:
+    """Each resource type with its category and row count; unmapped types fail."""
     return costs.resource_categories(_costs(spark, folder))
 
 
@@ -374,6 +424,7 @@ def map_resource_category(spark, folder) -> DataFrame:
 # --- models -------------------------------------------------------------------------------
 
 def place_climate_clusters(spark, folder, k: int = 4) -> DataFrame:
+    """Places grouped into ``k`` climate types (converged k-means) with distances."""
     from aerolith.operators import learning
 
     return learning.climate_clusters(daily_general_report(spark, folder), k=k)
