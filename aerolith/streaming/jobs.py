@@ -185,5 +185,10 @@ def start_api_ingest(pages: DataFrame, places: DataFrame, root: str, checkpoint:
     return _start(pages, "api_ingest", checkpoint, trigger, fn=merge_batch(store, partial, merge))
 
 
+API_RECORD_COLUMNS = ("endpoint", "lat", "lon", "location", "dt", "day", "request_id", "n_fields", "source",
+                      "ingestion_id", "ingested_at", "record")
+
+
 def read_api_records(spark: SparkSession, root: str) -> DataFrame:
-    return DayPartitionedStore(root).read_table(spark).drop("bucket")
+    """Current raw records; partition columns are put back in their place in the row."""
+    return DayPartitionedStore(root).read_table(spark).select(*API_RECORD_COLUMNS)
