@@ -279,8 +279,8 @@ def place_slug_collisions(spark, folder) -> DataFrame:
 
 def request_plan(spark, folder, start_date: date = date(2025, 12, 1), end_date: date = date(2025, 12, 7),
                  endpoints=None) -> DataFrame:
-    """One request per geocoded place, endpoint and day of the window."""
-    return ingest.request_plan(geocode_places(spark, folder), start_date, end_date, endpoints)
+    """One request per place already carrying a name and coordinates, endpoint and day of the window."""
+    return ingest.request_plan(_places(spark, folder), start_date, end_date, endpoints)
 
 
 def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date | None = None) -> DataFrame:

@@ -1,20 +1,8 @@
--- Requests for every geocoded place, both endpoints and each day of 2025-12-01..2025-12-07.
-WITH hits AS (
-    SELECT lower(trim(q)) AS qkey, min(struct_pack(name := name, lat := lat, lon := lon)) AS hit
-    FROM geo_hits WHERE hit_rank = 1 GROUP BY lower(trim(q))
-),
-geocoded AS (
-    SELECT
-        CASE WHEN (p.lat IS NULL OR p.lon IS NULL) AND h.hit IS NOT NULL THEN struct_extract(h.hit, 'name') ELSE p.name END AS name,
-        CASE WHEN (p.lat IS NULL OR p.lon IS NULL) AND h.hit IS NOT NULL THEN struct_extract(h.hit, 'lat') ELSE p.lat END AS lat,
-        CASE WHEN (p.lat IS NULL OR p.lon IS NULL) AND h.hit IS NOT NULL THEN struct_extract(h.hit, 'lon') ELSE p.lon END AS lon
-    FROM place_list AS p
-    LEFT JOIN hits AS h
-        ON (p.lat IS NULL OR p.lon IS NULL) AND lower(trim(trim(p.search_name) || ',' || trim(p.country_code))) = h.qkey
-),
-places AS (
+-- Requests for every listed place with a name and coordinates, both endpoints and each day of
+-- 2025-12-01..2025-12-07.
+WITH places AS (
     SELECT DISTINCT lower(replace(name, ' ', '_')) AS location, lat, lon
-    FROM geocoded WHERE name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+    FROM place_list WHERE name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
 )
 SELECT e.endpoint, p.location, p.lat, p.lon,
     CAST(epoch(CAST(d AS DATE)) AS BIGINT) AS req_start, CAST(epoch(CAST(d AS DATE)) AS BIGINT) + 86399 AS req_end
