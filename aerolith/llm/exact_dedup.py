@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.llm.storage import documents, stored
+from aerolith.llm.storage import documents, map_texts, stored
 
 SALTS = 32
 SPACES = b" \t\n\x0b\x0c\r"
@@ -59,7 +59,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     texts are copies of each other. A NULL doc_id is only kept if its group has no other.
     Rows that repeat a doc_id with the same text are all marked like that document.
     """
-    local = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_merge_batches, MERGED)
+    local = docs.select(F.col("doc_id").cast("long"), "text").transform(map_texts, _merge_batches, MERGED)
     copies = Window.partitionBy("digest", "salt", "content")
     rank = F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))
     salted = (

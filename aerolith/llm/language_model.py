@@ -21,8 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.storage import documents, stored
-from aerolith.llm.texts import Words, column_bytes, mix, word_slices
+from aerolith.llm.storage import documents, map_texts, stored
+from aerolith.llm.texts import Words, mix, word_slices
 
 CLASSES = 32            # 0: the end of a text; also what stands before its first word
 WORD_ROWS = 4096        # hashed features of the word before
@@ -31,7 +31,7 @@ STEP_TOKENS = 8192      # per gradient step
 RATE = 0.5
 PART_ROWS = 512         # of the weights, summed together
 MERGED_PARTS = 500      # weights of so many tasks are summed at once
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 END_WORD = 1
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, packed binary, words array<long>"
 COUNTS = "word long, class int, n long"
@@ -113,7 +113,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
 
 def train_classes(texts: DataFrame) -> np.ndarray:
     """The class weights, averaged over tasks by how often each saw a feature."""
-    parts = stored(texts.mapInArrow(_train, "part int, sums binary"), "class-weights")
+    parts = stored(texts.transform(map_texts, _train, "part int, sums binary"), "class-weights")
     groups = max(1, parts.count() * PART_ROWS // ROWS // MERGED_PARTS)
     some = parts.groupBy("part", (F.xxhash64("sums") % groups).alias("some")).applyInPandas(_add_up, parts.schema)
     weights = np.zeros((ROWS, CLASSES), np.float32)
@@ -137,28 +137,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["word", "class", "n"])
 
 
+def _block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One block of whole texts, with the set of its words."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    sets = [np.unique(words.hashes) for batch in batches for words in word_slices(batch.column(2))]
+    known = np.unique(np.concatenate([*sets, np.array([END_WORD], np.uint64)]))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.select([2]).schema) as writer:
+        writer.write_table(table.select([2]))
+    name = int.from_bytes(np.random.default_rng().bytes(7), "little")
+    return pa.RecordBatch.from_arrays(
+        [pa.array([name]), pa.array([table.column(0).to_pylist()], pa.list_(pa.int64())),
+         pa.array([table.column(1).to_pylist()], pa.list_(pa.bool_())),
+         pa.array([zstandard.ZstdCompressor(level=1).compress(sink.getvalue())]),
+         pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), _signed(known))],
+        ["block", "doc_ids", "held_out", "packed", "words"])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole texts, each with the set of its words."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    """Blocks of about BLOCK_BYTES, or as large as the last text makes them."""
+    waiting, size = [], 0
     for batch in batches:
-        _, offsets = column_bytes(batch.column(2))
-        at = 0
-        while at < batch.num_rows:
-            stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
-            part = batch.slice(at, min(stop, batch.num_rows) - at)
-            sets = [np.unique(words.hashes) for words in word_slices(part.column(2))]
-            known = np.unique(np.concatenate([*sets, np.array([END_WORD], np.uint64)]))
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.select([2]).schema) as writer:
-                writer.write_batch(part.select([2]))
-            packed = pack(sink.getvalue())
-            name = int.from_bytes(np.random.default_rng().bytes(7), "little")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name]), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
-                 pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())), pa.array([packed]),
-                 pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), _signed(known))],
-                ["block", "doc_ids", "held_out", "packed", "words"])
-            at += part.num_rows
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield _block(waiting)
+            waiting, size = [], 0
+    if size:
+        yield _block(waiting)
 
 
 def _word_logs(counts: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -178,14 +184,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     training = docs.where("not held_out").select("text")
     weights = train_classes(training)
-    counts = stored(training.mapInArrow(_count_words, COUNTS).groupBy("word")
+    counts = stored(training.transform(map_texts, _count_words, COUNTS).groupBy("word")
                     .agg(F.first("class").alias("class"), F.sum("n").alias("n")), "word-counts")
     totals = np.zeros((CLASSES, 3))
     for row in counts.groupBy("class").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).collect():
         totals[row[0]] = row[1:]
     n, different = int(totals[:, 0].sum()), int(totals[:, 1].sum())
 
-    blocks = stored(docs.mapInArrow(_blocks, BLOCKS), "text-blocks")
+    blocks = stored(docs.transform(map_texts, _blocks, BLOCKS), "text-blocks")
     found = (blocks.select("block", F.explode("words").alias("word")).join(counts.select("word", "n"), "word")
              .groupBy("block").agg(F.collect_list(F.struct("word", "n")).alias("found"))
              .select("block", F.col("found.word").alias("known"), F.col("found.n").alias("counts")))
@@ -195,7 +201,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 doc_ids, held_out, packed, known, known_counts = (batch.column(i)[row] for i in range(5))
-                texts = pa.ipc.open_stream(unpack(packed.as_py())).read_next_batch().column(0)
+                texts = pa.ipc.open_stream(unpack(packed.as_py())).read_all().column(0)
                 known = np.append(known.values.to_numpy() if known.is_valid else [], 0).astype(np.int64).view(np.uint64)
                 known_counts = np.append(known_counts.values.to_numpy() if known_counts.is_valid else [], 0)
                 order = np.argsort(known)
@@ -222,7 +228,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return (blocks.select("block", "doc_ids", "held_out", "packed").join(found, "block", "left")
-            .select("doc_ids", "held_out", "packed", "known", "counts").mapInArrow(score, SCORES))
+            .select("doc_ids", "held_out", "packed", "known", "counts").transform(map_texts, score, SCORES))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

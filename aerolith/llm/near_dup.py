@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.components import smallest_reachable
-from aerolith.llm.storage import documents, stored
+from aerolith.llm.storage import documents, map_texts, stored
 from aerolith.llm.texts import Words, mix, windows, word_slices
 
 SHINGLE_WORDS = 5
@@ -191,12 +191,12 @@ def neighbour_links(sets: DataFrame, docs: DataFrame, min_percent: int = MIN_PER
     Links that follow from others of the same task are left out, as they join no further documents.
     """
     near = (_in_order(sets.select("doc_id", "prefixes"), ORDERS, SHARED).select("doc_id", "key")
-            .mapInArrow(_with_neighbour, "doc_id long").distinct())
+            .transform(map_texts, _with_neighbour, "doc_id long").distinct())
     texts = (docs.select("doc_id", "text").join(near, "doc_id", "left_semi")
-             .mapInArrow(_pack_texts, "doc_id long, packed binary"))
+             .transform(map_texts, _pack_texts, "doc_id long, packed binary"))
     rows = stored(sets.select("doc_id", "prefixes").join(texts, "doc_id"), "texts-with-neighbours")
     return (_in_order(rows, COMPARED, DEPTH).select("doc_id", "key", "prefixes", "packed")
-            .mapInArrow(_links(min_percent), "a long, b long"))
+            .transform(map_texts, _links(min_percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     doc_id are one document if their texts are equal.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(docs.mapInArrow(_sets, SETS), "shingle-sets")
+    sets = stored(docs.transform(map_texts, _sets, SETS), "shingle-sets")
     groups = stored(sets.where("set_digest is not null and doc_id is not null").groupBy("set_digest")
                     .agg(F.min("doc_id").alias("doc_id"), F.first("prefixes").alias("prefixes")), "distinct-sets")
     reached = smallest_reachable(neighbour_links(groups, docs, min_percent))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.storage import documents
+from aerolith.llm.storage import documents, map_texts
 from aerolith.llm.texts import text_slices, windows, word_slices
 
 BUCKETS = 1 << 14
@@ -75,7 +75,7 @@ def trust_ratios(docs: DataFrame, trusted_ids: DataFrame, trusted_documents: int
     chosen = (trusted_ids.select(F.col("doc_id").alias("trusted_id")).dropna().distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(trusted_documents))
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
-    rows = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")).mapInArrow(_count_grams, COUNTS)
+    rows = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")).transform(map_texts, _count_grams, COUNTS)
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas())
     counts = np.ones((2, BUCKETS))
     counts[:, rows["bucket"].to_numpy(np.int64)] += rows[["raw", "trusted"]].to_numpy(np.float64).T
@@ -154,7 +154,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = TH
                 ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                  "kept", "trust"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, JUDGED)
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(map_texts, judge, JUDGED)
 
 
 def good_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -165,7 +165,7 @@ def good_documents(docs: DataFrame, trusted_ids: DataFrame, threshold: float = T
         for batch in batches:
             yield batch.filter(pa.array(verdicts(batch.column(text), ratios, threshold)[3]))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.transform(map_texts, choose, docs.schema)
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.session import ensure_checkpoint_dir, shared_dir, unique_path
 
+BATCH_BYTES = 8 << 20
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path for one run, below the folder that ``spark.checkpoint.dir`` names.
@@ -25,6 +27,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, function, schema) -> DataFrame:
+    """``mapInArrow`` in batches of at most BATCH_BYTES, whatever the length of the texts.
+
+    Spark reads the setting when the query runs, so it stays set for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 

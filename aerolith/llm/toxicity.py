@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.storage import documents, stored
+from aerolith.llm.storage import documents, map_texts, stored
 from aerolith.llm.texts import Words, mix, range_hashes, word_slices
 
 EXAMPLES = 20_000       # labelled texts learned from; of more, those with the smallest id hashes
@@ -138,7 +138,7 @@ def _choose_features(examples: DataFrame) -> np.ndarray:
     expected = n * toxic / max(total, 1)
     chi2 = (bad - expected) ** 2 / expected * (total / max(total - toxic, 1))
     # copies of one text would make all of its words look telling
-    counted = (examples.select("text", F.col("toxic") == 1).dropDuplicates(["text"]).mapInArrow(_count_labelled, "feature long, n long, toxic long")
+    counted = (examples.select("text", F.col("toxic") == 1).dropDuplicates(["text"]).transform(map_texts, _count_labelled, "feature long, n long, toxic long")
                .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("bad")))
     chosen = counted.where((bad >= MIN_TOXIC) & (bad >= MIN_SHARE * n) & (chi2 >= MIN_CHI2)).select("feature")
     return np.sort(np.array([r[0] for r in chosen.collect()], np.int64).view(np.uint64))  # at most those of EXAMPLES texts
@@ -157,7 +157,7 @@ def _document_counts(docs: DataFrame, chosen: np.ndarray) -> np.ndarray:
 
     counts = np.zeros(len(chosen), np.int64)
     if len(chosen):
-        for feature, n in docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").sum("n").collect():
+        for feature, n in docs.select("text").transform(map_texts, count, "feature long, n long").groupBy("feature").sum("n").collect():
             counts[feature] = n
     return counts
 
@@ -190,7 +190,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(2), pa.array([r[0] for r in rows], pa.list_(pa.int64())),
                  pa.array([r[1] for r in rows], pa.list_(pa.float64()))], ["doc_id", "toxic", "features", "weights"])
 
-    rows = (examples.select("doc_id", "text", F.col("toxic").cast("long")).mapInArrow(
+    rows = (examples.select("doc_id", "text", F.col("toxic").cast("long")).transform(map_texts,
         vectors, "doc_id long, toxic long, features array<long>, weights array<double>").orderBy("doc_id").collect())
     toxic = np.array([r["toxic"] for r in rows], np.int64)
     index = ExampleIndex([(i, np.array(r["features"]), np.array(r["weights"])) for i, r in enumerate(rows) if r["features"]],
@@ -211,7 +211,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32)),
                  pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "held_out", "score", "predicted", "evidence"])
 
-    return docs.mapInArrow(score, SCORES)
+    return docs.transform(map_texts, score, SCORES)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

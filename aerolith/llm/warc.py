@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.storage import shared_path
+from aerolith.llm.storage import map_texts, shared_path
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 32 << 20        # of records in one archive, before compression
@@ -124,7 +124,7 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None
         if records:
             yield pa.RecordBatch.from_arrays([pa.array([archive(records)])], ["archive"])
 
-    (mark_revisits(pages).mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
+    (mark_revisits(pages).transform(map_texts, pack, "archive binary").select(F.col("archive").cast("string"))
      .write.option("maxRecordsPerFile", 1).option("lineSep", EMPTY_FRAME).text(path))
 
 
@@ -155,7 +155,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                     rows = [(*row[:-1], None) for row in rows]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(unpack, RECORDS)
+    return spark.read.format("binaryFile").load(path).select("content").transform(map_texts, unpack, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
