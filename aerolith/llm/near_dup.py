@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.components import smallest_reachable
-from aerolith.llm.storage import documents, map_texts, stored
+from aerolith.llm.storage import documents, map_texts, packed_texts, stored
 from aerolith.llm.texts import Words, mix, windows, word_slices
 
 SHINGLE_WORDS = 5
@@ -105,13 +105,6 @@ def _with_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(list(dict.fromkeys(found)), pa.int64())], ["doc_id"])
 
 
-def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        texts = [pack((t.as_py() or "").encode()) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
-
-
 class _Neighbourhood:
     """The last rows of an order, and which of them are linked already."""
 
@@ -192,8 +185,7 @@ def neighbour_links(sets: DataFrame, docs: DataFrame, min_percent: int = MIN_PER
     """
     near = (_in_order(sets.select("doc_id", "prefixes"), ORDERS, SHARED).select("doc_id", "key")
             .transform(map_texts, _with_neighbour, "doc_id long").distinct())
-    texts = (docs.select("doc_id", "text").join(near, "doc_id", "left_semi")
-             .transform(map_texts, _pack_texts, "doc_id long, packed binary"))
+    texts = packed_texts(docs.join(near, "doc_id", "left_semi"))
     rows = stored(sets.select("doc_id", "prefixes").join(texts, "doc_id"), "texts-with-neighbours")
     return (_in_order(rows, COMPARED, DEPTH).select("doc_id", "key", "prefixes", "packed")
             .transform(map_texts, _links(min_percent), "a long, b long"))

@@ -75,8 +75,8 @@ def trust_ratios(docs: DataFrame, trusted_ids: DataFrame, trusted_documents: int
     chosen = (trusted_ids.select(F.col("doc_id").alias("trusted_id")).dropna().distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(trusted_documents))
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
-    rows = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")).transform(map_texts, _count_grams, COUNTS)
-            .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas())
+    rows = (marked.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
+            .transform(map_texts, _count_grams, COUNTS).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas())
     counts = np.ones((2, BUCKETS))
     counts[:, rows["bucket"].to_numpy(np.int64)] += rows[["raw", "trusted"]].to_numpy(np.float64).T
     logs = np.log(counts / counts.sum(axis=1, keepdims=True))

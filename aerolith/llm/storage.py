@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.session import ensure_checkpoint_dir, shared_dir, unique_path
@@ -36,6 +39,18 @@ def map_texts(df: DataFrame, function, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = [pack((t.as_py() or "").encode()) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and the zstandard-compressed UTF-8 text, which takes half the room of a text in a shuffle."""
+    return docs.select("doc_id", "text").transform(map_texts, _pack_texts, "doc_id long, packed binary")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 

@@ -93,6 +93,14 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         row = stop
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of weighted bytes, and the factors by which a difference of two becomes independent of its place."""
+    powers, inverses = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(0x51)) * powers[:len(data)], out=sums[1:])
+    return sums, inverses
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of every byte range [start, end); starts and ends must not decrease."""
     hashes = np.empty(len(starts), np.uint64)
@@ -101,9 +109,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         low = int(starts[at])
         stop = max(at + 1, int(np.searchsorted(ends, low + SLICE_BYTES, "right")))
         high = int(ends[stop - 1])
-        powers, inverses = _powers(high - low + 1)
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((data[low:high] + np.uint64(0x51)) * powers[:high - low], out=sums[1:])
+        sums, inverses = byte_sums(data[low:high])
         begin, end = starts[at:stop] - low, ends[at:stop] - low
         hashes[at:stop] = mix((sums[end] - sums[begin]) * inverses[begin] + (end - begin).astype(np.uint64))
         at = stop

@@ -138,8 +138,8 @@ def _choose_features(examples: DataFrame) -> np.ndarray:
     expected = n * toxic / max(total, 1)
     chi2 = (bad - expected) ** 2 / expected * (total / max(total - toxic, 1))
     # copies of one text would make all of its words look telling
-    counted = (examples.select("text", F.col("toxic") == 1).dropDuplicates(["text"]).transform(map_texts, _count_labelled, "feature long, n long, toxic long")
-               .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("bad")))
+    counted = (examples.select("text", F.col("toxic") == 1).dropDuplicates(["text"])
+               .transform(map_texts, _count_labelled, "feature long, n long, toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("bad")))
     chosen = counted.where((bad >= MIN_TOXIC) & (bad >= MIN_SHARE * n) & (chi2 >= MIN_CHI2)).select("feature")
     return np.sort(np.array([r[0] for r in chosen.collect()], np.int64).view(np.uint64))  # at most those of EXAMPLES texts
 
@@ -157,7 +157,8 @@ def _document_counts(docs: DataFrame, chosen: np.ndarray) -> np.ndarray:
 
     counts = np.zeros(len(chosen), np.int64)
     if len(chosen):
-        for feature, n in docs.select("text").transform(map_texts, count, "feature long, n long").groupBy("feature").sum("n").collect():
+        found = docs.select("text").transform(map_texts, count, "feature long, n long").groupBy("feature").sum("n")
+        for feature, n in found.collect():
             counts[feature] = n
     return counts
 
