@@ -9,7 +9,8 @@
    through the index from its sampled run ends yields, at each position, which other positions match
    for at least WINDOW bytes, and all but the earliest are marked.
 4. An anchor with more text than an index takes, as under a line that very many documents share, is
-   resolved by hashes of its single windows, which Spark combines without keeping them together.
+   resolved by hashes of its single windows: against a bounded set of earlier ones, and beyond that by
+   Spark, which combines them without keeping them together.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ WINDOW = 100
 ANCHOR = 24
 PLACE_BITS = 20                     # of an anchor's place, below its hash
 INDEX_SYMBOLS = (1 << 20) - 1       # so that two ranks and a place fit in 64 bits
+SEEN_WINDOWS = 4_000_000            # of one anchor that a task remembers
 STRETCHES = "anchor long, content long, doc_id long, start long, windows long"
 FOUND = "doc_id long, start long, windows long, hash long"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -69,12 +71,37 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All stretches of each batch. Those that an earlier text of the batch has too are known to be copies.
+
+    Adjoining copies make one row with a negative number of windows. It needs no comparison, so
+    its anchor is only there to spread such rows.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
+        found = [np.empty((5, 0), np.int64)]
         for row, data, offsets in text_slices(batch.column(1)):
             text, start, windows, anchor, content = stretches(data, offsets)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, content, ids[row + text], start, windows))],
-                                             ["anchor", "content", "doc_id", "start", "windows"])
+            found.append(np.stack([anchor, content, ids[row + text], start, windows]))
+        rows = np.concatenate(found, axis=1)
+        order = np.lexsort((rows[3], rows[2], rows[1]))
+        begins = np.flatnonzero(np.append(True, rows[1][order][1:] != rows[1][order][:-1]))[:len(order)]
+        first = np.empty(len(order), np.int64)
+        first[order] = np.repeat(order[begins], np.diff(np.append(begins, len(order))))
+        copied = (rows[2:4] != rows[2:4, first]).any(axis=0)
+        copies = rows[:, copied]
+        if copies.shape[1]:
+            apart = (copies[2, 1:] != copies[2, :-1]) | (copies[3, 1:] != copies[3, :-1] + copies[4, :-1])
+            cuts = np.flatnonzero(np.append(True, apart))
+            windows = -np.add.reduceat(copies[4], cuts)
+            copies = copies[:, cuts]
+            copies[0], copies[4] = copies[1] ^ copies[2], windows
+        yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate([rows[:, ~copied], copies], axis=1))],
+                                         ["anchor", "content", "doc_id", "start", "windows"])
+
+
+def _compared(rows: np.ndarray, kind: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, rows[2:]), pa.array(np.full(rows.shape[1], kind)), pa.array(rows[0])],
+                                      ["doc_id", "start", "windows", "hash", "anchor"])
 
 
 def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +115,10 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     previous = None
     for batch in batches:
         rows = np.stack([c.to_numpy() for c in batch.columns])
+        known = rows[:, rows[4] < 0]
+        known[4] *= -1
+        yield _compared(known, 0)
+        rows = rows[:, rows[4] >= 0]
         if not rows.shape[1]:
             continue
         before = np.column_stack([rows[:, :1] - 1 if previous is None else previous, rows[:, :-1]])
@@ -100,13 +131,10 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if firsts.shape[1]:
             waiting, shared = firsts[:, -1:], bool(differs[-1])
             firsts, differs = firsts[:, :-1], differs[:-1]
-        out = np.concatenate([copies, firsts[:, differs]], axis=1)
-        kind = np.repeat([0, 1], [copies.shape[1], int(differs.sum())])
-        yield pa.RecordBatch.from_arrays([*map(pa.array, out[2:]), pa.array(kind), pa.array(out[0])],
-                                         ["doc_id", "start", "windows", "hash", "anchor"])
+        yield _compared(copies, 0)
+        yield _compared(firsts[:, differs], 1)
     if waiting.size and shared:
-        yield pa.RecordBatch.from_arrays([*map(pa.array, waiting[2:]), pa.array([1]), pa.array(waiting[0])],
-                                         ["doc_id", "start", "windows", "hash", "anchor"])
+        yield _compared(waiting, 1)
 
 
 class RunLengthIndex:
@@ -193,62 +221,83 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["anchor", "doc_id", "start", "bytes"])
 
 
-def _mark(rows: list[tuple]) -> Iterator[tuple]:
-    for (_, doc_id, start, _), again in zip(rows, repeated_windows([r[3] for r in rows])):
+def _spans(rows: list[tuple], marks: list[np.ndarray]) -> Iterator[tuple]:
+    """Runs of marked windows, by document and position."""
+    for (_, doc_id, start, _), again in zip(rows, marks):
         edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)))
         for begin, end in edges.reshape(-1, 2).tolist():
             yield doc_id, start + begin, end - begin, None
 
 
-def _single_windows(rows: list[tuple]) -> Iterator[tuple]:
-    for _, doc_id, start, data in rows:
-        at = np.arange(len(data) - WINDOW + 1)
-        for place, value in enumerate(range_hashes(np.frombuffer(data, np.uint8), at, at + WINDOW).view(np.int64).tolist()):
-            yield doc_id, start + place, 1, value
+class CrowdedAnchor:
+    """The windows under one anchor that has too much text for an index, taken in order."""
+
+    def __init__(self):
+        self.seen = np.empty(0, np.uint64)
+
+    def add(self, rows: list[tuple]) -> Iterator[tuple]:
+        """Windows that started earlier, and once too many are remembered, new ones with their hashes."""
+        hashes, bounds = [], [0]
+        for _, _, _, data in rows:
+            at = np.arange(len(data) - WINDOW + 1)
+            hashes.append(range_hashes(np.frombuffer(data, np.uint8), at, at + WINDOW))
+            bounds.append(bounds[-1] + len(at))
+        hashes = np.concatenate(hashes)
+        again = np.ones(len(hashes), bool)
+        different, first = np.unique(hashes, return_index=True)
+        again[first] = np.isin(different, self.seen, assume_unique=True)
+        yield from _spans(rows, [again[b:e] for b, e in zip(bounds, bounds[1:])])
+        if len(self.seen) < SEEN_WINDOWS:
+            self.seen = np.union1d(self.seen, different)
+            return
+        for at in np.flatnonzero(~again).tolist():
+            row = np.searchsorted(bounds, at, "right") - 1
+            yield rows[row][1], rows[row][2] + at - bounds[row], 1, int(hashes[at].view(np.int64))
+
+
+def _found(rows: Iterator[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "windows", "hash"])
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index stretches, sorted by anchor and position, as many whole anchors at a time as an index takes.
+    """Find repeated windows in stretches sorted by anchor and position, as many anchors at a time as an index takes.
 
-    Repeated windows come out with a NULL ``hash``. An anchor with too much text for an index comes out as single
-    windows with their hashes instead, without being held in memory.
+    These windows have a NULL ``hash``. Windows with a hash are new to their task, but may repeat one another.
     """
-    ready, group, anchor, crowded = [], [], None, False
+    ready, group = [], []               # rows of complete anchors, and of the present one
     ready_size = group_size = 0
+    anchor, crowd = None, None
 
-    def table(rows) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [()] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "windows", "hash"])
+    def indexed(rows: list[tuple]) -> pa.RecordBatch:
+        return _found(_spans(rows, repeated_windows([r[3] for r in rows])) if rows else ())
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             if row[0] != anchor:
-                if len(group) > 1 or ready_size:
+                if crowd:
+                    yield _found(crowd.add(group) if group else ())
+                else:
                     ready, ready_size = ready + group, ready_size + group_size
-                group, group_size, anchor, crowded = [], 0, row[0], False
+                group, group_size, anchor, crowd = [], 0, row[0], None
             elif group and row[:3] == group[-1][:3]:
-                continue
+                continue                # a document given twice
             length = len(row[3]) + 1
-            if not crowded and group_size + length > INDEX_SYMBOLS:
-                yield table(_single_windows(group))
-                group, group_size, crowded = [], 0, True
-            if crowded:
-                group.append(row)
-                group_size += length
-                if group_size > INDEX_SYMBOLS // 8:
-                    yield table(_single_windows(group))
-                    group, group_size = [], 0
-                continue
-            if ready_size + group_size + length > INDEX_SYMBOLS:
-                yield table(_mark(ready))
+            if crowd is None and group_size + length > INDEX_SYMBOLS:
+                crowd = CrowdedAnchor()
+            if crowd and group_size + length > INDEX_SYMBOLS // 4:
+                yield _found(crowd.add(group) if group else ())
+                group, group_size = [], 0
+            elif not crowd and ready_size + group_size + length > INDEX_SYMBOLS:
+                yield indexed(ready)
                 ready, ready_size = [], 0
             group.append(row)
             group_size += length
-    if crowded:
-        yield table(_single_windows(group))
-        group = []
-    if ready or group:
-        yield table(_mark(ready + group))
+    if crowd:
+        yield _found(crowd.add(group) if group else ())
+    else:
+        ready += group
+    yield indexed(ready)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
