@@ -31,7 +31,7 @@ STEP_TOKENS = 8192      # per gradient step
 RATE = 0.5
 PART_ROWS = 512         # of the weights, summed together
 MERGED_PARTS = 500      # weights of so many tasks are summed at once
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 END_WORD = 1
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, packed binary, words array<long>"
 COUNTS = "word long, class int, n long"
