@@ -4,8 +4,8 @@ The folder holds one Parquet table per name: ``weather_hourly`` and ``air_hourly
 history records with their file ``path``), ``api_pages`` (recorded history-API
 responses), ``place_list`` and ``geo_hits`` (places and geocoder answers) and
 ``cost_export`` (the cloud cost export). Every job returns a DataFrame; jobs whose point
-is to store tables also write them under ``lake_root`` (default: a ``lake`` folder in the
-session's shared ``spark.checkpoint.dir``).
+is to store tables also write them under ``lake_root`` (default: a new folder for each run
+in the session's shared ``spark.checkpoint.dir``, else in its warehouse).
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from aerolith.operators import costs, ingest, json_tables, quality, sketches
 from aerolith.plans import pipeline, reports
+from aerolith.plans.bronze import stage_weather, write_bronze
 from aerolith.plans.chain import example_model, run_model
 from aerolith.plans.lake import Lake
-from aerolith.session import shared_dir
+from aerolith.session import shared_dir, unique_path
 from aerolith.sources import api, places
 
 DEFAULT_RUN_ID = "manual-run"
@@ -45,13 +46,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 def default_lake(spark: SparkSession, lake_root: str | None) -> Lake:
     if lake_root is None:
-        base = shared_dir(spark)
-        if base is None:
-            raise ValueError("no lake_root given and spark.checkpoint.dir is not set")
-        lake_root = f"{base}/lake"
+        lake_root = unique_path(shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir"), "lake")
     return Lake(spark, lake_root)
 
 
+def _stored(spark, folder, layer: str, name: str, run_id, run_time, lake_root: str | None, weather=True, air=True) -> DataFrame:
+    """Build one table of the pipeline and store it in its layer; returns the stored table."""
+    last = {"weather": "weather_parsed", "weather__weather": "weather_parsed", "air_pollution": "air_pollution_parsed"}
+    df = _models(spark, folder, last.get(name, name), run_id, run_time, weather, air)[name]
+    return default_lake(spark, lake_root).write(df, layer, name)
+
+
 def _models(spark, folder, last, run_id, run_time, weather=True, air=True) -> dict[str, DataFrame]:
     return pipeline.build_tables(
         spark,
@@ -65,51 +70,63 @@ def _models(spark, folder, last, run_id, run_time, weather=True, air=True) -> di
 
 # --- bronze -------------------------------------------------------------------------------
 
-def stage_bronze_weather(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def stage_bronze_weather(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                         lake_root: str | None = None) -> DataFrame:
     """Bronze ``weather``: one text column per leaf of every raw weather record, with run stamps."""
-    return _models(spark, folder, "weather_parsed", run_id, run_time, air=False)["weather"]
+    return _stored(spark, folder, "bronze", "weather", run_id, run_time, lake_root, air=False)
 
 
-def stage_bronze_conditions(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def stage_bronze_conditions(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                            lake_root: str | None = None) -> DataFrame:
     """Bronze ``weather__weather``: one text row per condition element, linked by ``<path>-<dt>``."""
-    return _models(spark, folder, "weather_parsed", run_id, run_time, air=False)["weather__weather"]
+    return _stored(spark, folder, "bronze", "weather__weather", run_id, run_time, lake_root, air=False)
 
 
-def stage_bronze_air_pollution(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def stage_bronze_air_pollution(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                               lake_root: str | None = None) -> DataFrame:
     """Bronze ``air_pollution``: one text column per leaf of every raw pollution record."""
-    return _models(spark, folder, "air_pollution_parsed", run_id, run_time, weather=False)["air_pollution"]
+    return _stored(spark, folder, "bronze", "air_pollution", run_id, run_time, lake_root, weather=False)
 
 
 # --- silver, gold, ml ---------------------------------------------------------------------
 
-def weather_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def weather_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                   lake_root: str | None = None) -> DataFrame:
     """Typed silver readings: Celsius temperatures, UTC reading time, place and reading key."""
-    return _models(spark, folder, "weather_parsed", run_id, run_time, air=False)["weather_parsed"]
+    return _stored(spark, folder, "silver", "weather_parsed", run_id, run_time, lake_root, air=False)
 
 
-def conditions_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def conditions_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                      lake_root: str | None = None) -> DataFrame:
     """Typed silver condition rows keyed to their reading by ``<place>-<dt>``."""
-    return _models(spark, folder, "weather__weather_parsed", run_id, run_time, air=False)["weather__weather_parsed"]
+    return _stored(spark, folder, "silver", "weather__weather_parsed", run_id, run_time, lake_root, air=False)
 
 
-def air_pollution_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def air_pollution_parsed(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                         lake_root: str | None = None) -> DataFrame:
     """Typed silver pollution readings with UTC time, place and key."""
-    return _models(spark, folder, "air_pollution_parsed", run_id, run_time, weather=False)["air_pollution_parsed"]
+    return _stored(spark, folder, "silver", "air_pollution_parsed", run_id, run_time, lake_root, weather=False)
+
+
+def _conditions(spark, folder) -> DataFrame:
+    return _models(spark, folder, "weather__weather_parsed", DEFAULT_RUN_ID, DEFAULT_RUN_TIME, air=False)[
+        "weather__weather_parsed"]
 
 
 def collapse_conditions(spark, folder) -> DataFrame:
     """Greatest condition name and, independently, description per reading key."""
-    return reports.collapse_conditions(conditions_parsed(spark, folder))
+    return reports.collapse_conditions(_conditions(spark, folder))
 
 
 def condition_conflicts(spark, folder) -> DataFrame:
     """Reading keys whose collapsed name and description never occur in one condition row."""
-    return reports.condition_conflicts(conditions_parsed(spark, folder))
+    return reports.condition_conflicts(_conditions(spark, folder))
 
 
-def weather_rich(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def weather_rich(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                 lake_root: str | None = None) -> DataFrame:
     """Silver readings with their collapsed condition name and description."""
-    return _models(spark, folder, "weather_rich", run_id, run_time, air=False)["weather_rich"]
+    return _stored(spark, folder, "silver", "weather_rich", run_id, run_time, lake_root, air=False)
 
 
 def weather_with_pollution(spark, folder) -> DataFrame:
@@ -118,9 +135,14 @@ def weather_with_pollution(spark, folder) -> DataFrame:
     return reports.weather_with_pollution(t["weather_rich"], t["air_pollution_parsed"])
 
 
-def daily_general_report(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def _report(spark, folder) -> DataFrame:
+    return _models(spark, folder, "daily_general_report", DEFAULT_RUN_ID, DEFAULT_RUN_TIME)["daily_general_report"]
+
+
+def daily_general_report(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                         lake_root: str | None = None) -> DataFrame:
     """Per place and UTC day: weather averages, extremes, rain totals, air quality."""
-    return _models(spark, folder, "daily_general_report", run_id, run_time)["daily_general_report"]
+    return _stored(spark, folder, "gold", "daily_general_report", run_id, run_time, lake_root)
 
 
 def daily_report_current(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
@@ -137,12 +159,13 @@ def daily_report_current(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_
 
 def next_day_rain(spark, folder) -> DataFrame:
     """Each place-day beside the rain of the place's next reported day and the gap to it."""
-    return reports.next_day_rain(daily_general_report(spark, folder))
+    return reports.next_day_rain(_report(spark, folder))
 
 
-def rain_prediction(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+def rain_prediction(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                    lake_root: str | None = None) -> DataFrame:
     """Training table: daily weather labelled with the next reported day's rain class."""
-    return _models(spark, folder, "rain_prediction", run_id, run_time)["rain_prediction"]
+    return _stored(spark, folder, "ml", "rain_prediction", run_id, run_time, lake_root)
 
 
 def rain_label_balance(spark, folder) -> DataFrame:
@@ -206,9 +229,10 @@ def duplicate_readings(spark, folder) -> DataFrame:
     return quality.duplicate_readings(*_raw(spark, folder))
 
 
-def dedup_latest_readings(spark, folder) -> DataFrame:
-    """Current reading per place and second: the most recently ingested copy."""
-    return quality.dedup_latest(table(spark, folder, "weather_hourly"))
+def dedup_latest_readings(spark, folder, lake_root: str | None = None) -> DataFrame:
+    """Current reading per place and second: the most recently ingested copy, upserted into a stored table."""
+    root = f"{default_lake(spark, lake_root).root}/silver/current_readings"
+    return quality.upsert_current_readings(spark, table(spark, folder, "weather_hourly"), root)
 
 
 def hourly_completeness(spark, folder) -> DataFrame:
@@ -246,9 +270,17 @@ def raw_after_refetch(spark, folder) -> DataFrame:
     return quality.raw_after_refetch(*_raw(spark, folder))
 
 
-def quarantine_bad_readings(spark, folder) -> DataFrame:
-    """Every raw weather row with the first quality rule it breaks (NULL when clean)."""
-    return quality.classify_readings(table(spark, folder, "weather_hourly")).select("path", "dt", "reason")
+def quarantine_bad_readings(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                            lake_root: str | None = None) -> DataFrame:
+    """Every raw weather row with the first quality rule it breaks (NULL when clean).
+
+    Stores the bad rows with their reason, and stages the clean ones only.
+    """
+    lake, raw = default_lake(spark, lake_root), table(spark, folder, "weather_hourly")
+    clean, bad = quality.split_quarantine(raw)
+    lake.write(bad, "bronze", "weather_quarantine")
+    write_bronze(lake, stage_weather(clean, run_id, run_time))
+    return quality.classify_readings(raw).select("path", "dt", "reason")
 
 
 def approx_distinct_places_per_day(spark, folder) -> DataFrame:
@@ -267,14 +299,22 @@ def _places(spark, folder) -> DataFrame:
     return places.read_place_list(spark, f"{folder.rstrip('/')}/place_list.parquet")
 
 
-def geocode_places(spark, folder) -> DataFrame:
-    """The place list with entries lacking coordinates completed from the first geocoder hit."""
+def _geocoded(spark, folder) -> DataFrame:
     return places.geocode(_places(spark, folder), table(spark, folder, "geo_hits"))
 
 
+def geocode_places(spark, folder, lake_root: str | None = None) -> DataFrame:
+    """The place list with entries lacking coordinates completed from the first geocoder hit.
+
+    If there are any such entries, the new list is stored in the lake; the given one stays as it is.
+    """
+    return places.complete_place_list(spark, f"{folder.rstrip('/')}/place_list.parquet", table(spark, folder, "geo_hits"),
+                                      target=default_lake(spark, lake_root).path("raw", "place_list"))
+
+
 def place_slug_collisions(spark, folder) -> DataFrame:
     """Slugs shared by several distinct place names."""
-    return places.slug_collisions(geocode_places(spark, folder))
+    return places.slug_collisions(_geocoded(spark, folder))
 
 
 def request_plan(spark, folder, start_date: date = date(2025, 12, 1), end_date: date = date(2025, 12, 7),
@@ -292,7 +332,7 @@ def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date
 def ingest_api_history(spark, folder, source: str = "SkyData", run_start: datetime = DEFAULT_RUN_TIME,
                        destinations: list[str] | None = None) -> DataFrame:
     """Latest copy of every record the API returned, with place, day and audit stamps."""
-    recs = ingest.raw_records(_pages(spark, folder), geocode_places(spark, folder),
+    recs = ingest.raw_records(_pages(spark, folder), _geocoded(spark, folder),
                               source=source, run_start=run_start)
     if destinations:
         ingest.write_raw(recs, destinations)
@@ -427,7 +467,7 @@ def place_climate_clusters(spark, folder, k: int = 4) -> DataFrame:
     """Places grouped into ``k`` climate types (converged k-means) with distances."""
     from aerolith.operators import learning
 
-    return learning.climate_clusters(daily_general_report(spark, folder), k=k)
+    return learning.climate_clusters(_report(spark, folder), k=k)
 
 
 def rain_class_model(spark, folder, cutoff: date = date(2025, 12, 1), model_root: str | None = None) -> DataFrame:
@@ -435,7 +475,7 @@ def rain_class_model(spark, folder, cutoff: date = date(2025, 12, 1), model_root
     from aerolith.operators import learning
 
     lake = default_lake(spark, model_root)
-    train, held = learning.split_rain_rows(rain_prediction(spark, folder), cutoff)
+    train, held = learning.split_rain_rows(rain_prediction(spark, folder, lake_root=lake.root), cutoff)
     model = learning.fit_rain_classifier(train)
     learning.save_rain_model(spark, model, f"{lake.root}/ml/rain_class_model", cutoff)
     return lake.write(learning.score_rain(model, held), "ml", "rain_class_scores")

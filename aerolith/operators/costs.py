@@ -135,6 +135,8 @@ def category_order(export: DataFrame, order=CATEGORY_ORDER) -> DataFrame:
 def resource_categories(export: DataFrame) -> DataFrame:
     """Each distinct resource type with its category and row count; unmapped types fail."""
     counts = export.groupBy("ResourceType").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.select(
+    mapped = counts.select(
         "ResourceType", map_strict("ResourceType", RESOURCE_CATEGORIES, "resource type").alias("Resource"), "rows"
     )
+    # the filter reads the category, so the check also runs for a count of the rows
+    return mapped.where(F.length("Resource") > 0)

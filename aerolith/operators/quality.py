@@ -48,13 +48,9 @@ def duplicate_readings(weather: DataFrame, air: DataFrame) -> DataFrame:
     )
 
 
-def dedup_latest(weather: DataFrame) -> DataFrame:
-    """One current reading per (place, second): greatest ingestion time, then run id, wins.
-
-    ``max`` over a struct compares its fields in order and has a partial (map-side) form,
-    so even a key repeated many times is reduced before the shuffle.
-    """
-    rows = weather.select(
+def reading_versions(weather: DataFrame) -> DataFrame:
+    """Every raw copy of a reading: its (place, second), and ``v``, whose order says which copy is current."""
+    return weather.select(
         file_stem("path").alias("location"),
         F.col("dt").cast("bigint").alias("dt"),
         F.struct(
@@ -64,7 +60,15 @@ def dedup_latest(weather: DataFrame) -> DataFrame:
             F.col("rain.`1h`").alias("rain"),
         ).alias("v"),
     )
-    return merge_latest(rows.withColumn("copies", F.lit(1).cast("bigint")))
+
+
+def dedup_latest(weather: DataFrame) -> DataFrame:
+    """One current reading per (place, second): greatest ingestion time, then run id, wins.
+
+    ``max`` over a struct compares its fields in order and has a partial (map-side) form,
+    so even a key repeated many times is reduced before the shuffle.
+    """
+    return merge_latest(reading_versions(weather).withColumn("copies", F.lit(1).cast("bigint")))
 
 
 def latest_copies(raw: DataFrame) -> DataFrame:
@@ -92,26 +96,42 @@ def merge_latest(partials: DataFrame) -> DataFrame:
     )
 
 
+def _per_run(weather: DataFrame) -> DataFrame:
+    """Per (place, second): the winning version ``v``, and how many copies each ingestion run has, as a map."""
+    by_run = reading_versions(weather).groupBy("location", "dt", F.coalesce("v.ingestion_id", F.lit("")).alias("run")).agg(
+        F.max("v").alias("v"), F.count(F.lit(1)).alias("n"))
+    runs = F.map_from_entries(F.array_sort(F.collect_list(F.struct("run", "n"))))
+    return by_run.groupBy("location", "dt").agg(F.max("v").alias("v"), runs.alias("runs"))
+
+
 def upsert_current_readings(spark, weather: DataFrame, root: str, buckets: int = 64) -> DataFrame:
     """Upsert the current reading of every (place, second) in ``weather`` into a stored table.
 
-    The table is partitioned by UTC day and place bucket; only the slices present in the
-    input are rewritten (dynamic partition overwrite), keeping stored rows the input lacks. The
-    merged days are checkpointed first, so no job reads the files it replaces. Running it
-    again with the same input leaves the table unchanged.
+    A stored version gives way only to one that wins against it, so an older run that arrives late changes
+    nothing but ``copies``. Copies are kept per ingestion run: a run given again replaces its own count, and
+    the same input twice leaves the table unchanged. The table is partitioned by UTC day and place bucket;
+    only the slices present in the input are rewritten. They are checkpointed first, so no job reads the files
+    it replaces.
     """
-    from aerolith.streaming.store import DayPartitionedStore, bucket_of, in_slices
+    from aerolith.plans.lake import list_entries
+    from aerolith.streaming.store import DayPartitionedStore, bucket_of
 
     store = DayPartitionedStore(root)
-    new = dedup_latest(weather).withColumns({"day": utc_day("dt"), "bucket": bucket_of("location", buckets=buckets)})
-    slices = [(r[0], r[1]) for r in new.select("day", "bucket").distinct().collect()]  # days x buckets at most
-    try:
-        existing = store.read_table(spark).where(in_slices(slices))
-        merged = existing.join(new.select("location", "dt"), ["location", "dt"], "left_anti").unionByName(new)
-    except Exception:  # no table yet
-        merged = new
+    merged = _per_run(weather).withColumns({"day": utc_day("dt"), "bucket": bucket_of("location", buckets=buckets)})
+    if list_entries(spark, store.table):
+        merged = merged.checkpoint(eager=True)
+        slices = merged.select("day", "bucket").distinct()
+        stored = store.read_table(spark).join(slices, ["day", "bucket"], "left_semi")
+        old = stored.select("location", "dt", "day", "bucket", F.col("v").alias("old_v"), F.col("runs").alias("old_runs"))
+        kept = F.map_filter("old_runs", lambda run, _: ~F.coalesce(F.map_contains_key("runs", run), F.lit(False)))
+        merged = merged.join(old, ["location", "dt", "day", "bucket"], "full").select(
+            "location", "dt", F.greatest("v", "old_v").alias("v"),
+            F.when(F.col("runs").isNull(), F.col("old_runs")).when(F.col("old_runs").isNull(), F.col("runs"))
+            .otherwise(F.map_concat(kept, "runs")).alias("runs"), "day", "bucket")
     store.replace_days(merged.checkpoint(eager=True))
-    return store.read_table(spark).drop("day", "bucket")
+    copies = F.aggregate(F.map_values("runs"), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return store.read_table(spark).select("location", "dt", "v.ingestion_id", "v.ingested_at", "v.temp", "v.rain",
+                                          copies.alias("copies"))
 
 
 def hourly_completeness(weather: DataFrame, air: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 -- Typed condition rows, keyed to their reading by place and time.
 -- `weather_id` is the condition code, not the reading key; `parent_id` is `<location>-<dt>`,
--- rebuilt from the bronze link `<path>-<dt>`: the digits after the last hyphen are `dt`,
--- the rest is the path, whose file name without `.json` is the place.
+-- rebuilt from the bronze link `<path>-<dt>`: `dt` is the number at the end, with its sign if it
+-- has one, the rest is the path, whose file name without `.json` is the place.
 WITH link AS (
     SELECT
         *,
-        substring_index(parent_id, '-', -1) AS link_dt,
-        substring_index(left(parent_id, length(parent_id) - length(substring_index(parent_id, '-', -1)) - 1), '/', -1)
-            AS link_file
+        regexp_extract(parent_id, r'^(.*?)-(-?\d+)$', 2) AS link_dt,
+        substring_index(regexp_extract(parent_id, r'^(.*?)-(-?\d+)$', 1), '/', -1) AS link_file
     FROM weather__weather
 )
 SELECT

@@ -114,3 +114,82 @@ def test_strict_typing_fails_on_text(spark):
     assert api.typed_weather(pages).first().humidity is None
     with pytest.raises(api.StrictCastError, match="main.humidity"):
         api.typed_weather(pages, strict=True)
+
+
+def test_json_place_list_keeps_all_places_when_rewritten(spark, scratch):
+    path = scratch / "places.json"
+    path.write_text("""[
+      {"search_name": "\\tBeta\\u00a0", "country_code": "ES"},
+      {"search_name": "Alpha", "name": "Alpha", "country_code": "ES", "lat": 1.0, "lon": 2.0},
+      {"search_name": "Gamma", "country_code": "PT"}
+    ]""")
+    hits = spark.createDataFrame([("beta,ES", 1, "Beta", 3.0, 4.0)],
+                                 "q string, hit_rank int, name string, lat double, lon double")
+    place_ops.complete_place_list(spark, str(path), hits, fmt="json")
+    back = place_ops.read_place_list(spark, str(path), fmt="json").collect()
+    assert sorted((r.search_name.strip(), r.lat) for r in back if r.lat) == [("Alpha", 1.0), ("Beta", 3.0)]
+    assert len(back) == 3
+
+
+def _reading(ingested_at, run, temp):
+    return ("raw/weather/2025-12-01/a.json", 100, (temp,), None, ingested_at, run)
+
+
+def test_an_older_run_that_arrives_late_changes_only_copies(spark, scratch):
+    from aerolith.operators import quality
+
+    ddl = ("path string, dt bigint, main struct<temp: double>, rain struct<`1h`: double>, ingested_at string, "
+           "ingestion_id string")
+    newer = spark.createDataFrame([_reading("2025-12-05T00:00:00", "run-2", 280.0)], ddl)
+    older = spark.createDataFrame([_reading("2025-12-02T00:00:00", "run-1", 270.0)] * 2, ddl)
+    root = str(scratch / "current")
+    quality.upsert_current_readings(spark, newer, root)
+    for _ in range(2):
+        row = quality.upsert_current_readings(spark, older, root).first()
+        assert (row.temp, row.ingestion_id, row.copies) == (280.0, "run-2", 3)
+
+
+def test_an_explicit_start_on_the_last_day_raises(spark):
+    with pytest.raises(ValueError, match="on or after the end"):
+        ingest.resume_windows(None, None, None, date(2025, 12, 2), start=date(2025, 12, 1))
+
+
+def test_whole_numbers_and_large_times_are_typed(spark):
+    from aerolith.sources import api
+
+    body = '{"list": [{"dt": 2200000000, "main": {"humidity": 1e1, "pressure": 9999999999}}]}'
+    pages = spark.createDataFrame(
+        [(1, "weather", 1.0, 2.0, 0, 86399, 200, body, None)],
+        "request_id bigint, endpoint string, lat double, lon double, req_start bigint, req_end bigint, "
+        "http_status int, body string, received_at timestamp_ntz")
+    row = api.typed_weather(pages).first()
+    assert (row.dt, row.humidity, row.pressure) == (2200000000, 10, None)
+    assert api.strict_cast_failures(pages).count() == 0
+
+
+def test_an_unmapped_resource_type_fails_a_count_too(spark):
+    from aerolith.operators import costs
+
+    export = spark.createDataFrame([("made.up/type",)], "ResourceType string")
+    with pytest.raises(Exception, match="unmapped resource type"):
+        costs.resource_categories(export).count()
+
+
+def test_stored_tables_of_two_runs_stay_readable(spark, data_dir):
+    from aerolith import jobs
+
+    first = jobs.run_sql_model(spark, str(data_dir / "sf0.001"))
+    second = jobs.run_sql_model(spark, str(data_dir / "odd"))
+    assert first.count() > 0 and second.count() > 0
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+
+
+def test_a_reading_from_before_1970_keeps_its_place_and_key(spark):
+    from aerolith.plans.chain import builtin_models
+
+    spark.createDataFrame([("800", "Clear", "clear", "01d", "raw/weather/1969-12-31/a-b.json--3600", "r", "2025-12-01")],
+                          "id string, main string, description string, icon string, parent_id string, staged_id string, "
+                          "staged_at string").createOrReplaceTempView("weather__weather")
+    sql = next(m.sql for m in builtin_models() if m.name == "weather__weather_parsed")
+    row = spark.sql(sql).first()
+    assert (row.location, row.dt, row.parent_id) == ("a-b", "-3600", "a-b--3600")
