@@ -27,7 +27,8 @@ END_ID = 1
 GROUP_PIECES = 50_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 1_000_000  # words a Python worker remembers before it starts anew
-SLOTS = 1 << 21
+KNOWN_PARTS = 100_000
+SLOT_BITS = 22           # of a word's hash; of words with equal ones, the last is remembered
 
 
 class WordTokenizer:
@@ -46,12 +47,12 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}                 # word hash -> entry
+        self.known = 0
         self.parts: dict[str, list[int]] = {}           # part of a word -> ids
         self.ids = np.empty(1 << 20, np.uint32)
         self.begins = np.zeros(1 << 16, np.int64)       # of each entry in ids, and the end
-        self.slot_hash = np.zeros(SLOTS, np.uint64)     # a direct way to the entries of most words
-        self.slot_entry = np.zeros(SLOTS, np.int32)
+        self.slot_hash = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.slot_entry = np.zeros(1 << SLOT_BITS, np.int32)
 
     def _ids(self, words: list[str]) -> tuple[list[int], list[int]]:
         """The ids of new words, and the number of ids of each word."""
@@ -59,6 +60,8 @@ class WordTokenizer:
                                       self.tokenizer.model.tokenize)
         words = [w if w.isascii() and w.isprintable() else normalize(w) for w in words]
         edges = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        if len(self.parts) > KNOWN_PARTS:
+            self.parts.clear()
         ids, parts, ends, lengths = [], self.parts, [], []
         for part, (_, end) in split(" ".join(words)):
             found = parts.get(part)
@@ -70,10 +73,10 @@ class WordTokenizer:
         word_of_part = np.searchsorted(edges, np.array(ends, np.int64), "left")
         return ids, np.bincount(word_of_part, lengths, len(words)).astype(np.int64)
 
-    def _learn(self, words: list[str], hashes: list[int]) -> None:
+    def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 1000):
             ids, lengths = self._ids(words[at:at + 1000])
-            entry = len(self.known)
+            entry = self.known
             first = int(self.begins[entry])
             while first + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
@@ -81,29 +84,24 @@ class WordTokenizer:
                 self.begins = np.concatenate([self.begins, np.empty_like(self.begins)])
             self.ids[first:first + len(ids)] = ids
             self.begins[entry + 1:entry + 1 + len(lengths)] = first + np.cumsum(lengths)
-            self.known.update(zip(hashes[at:at + 1000], range(entry, entry + len(lengths))))
+            self.known += len(lengths)
 
     def _entries(self, words: Words) -> np.ndarray:
-        slots = (words.hashes >> np.uint64(43)).astype(np.int64)
+        slots = (words.hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         entries = self.slot_entry[slots].astype(np.int64)
         missed = np.flatnonzero(self.slot_hash[slots] != words.hashes)
         if len(missed):
             different, example, where = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
-            keys = different.tolist()
-            new = [i for i, key in enumerate(keys) if key not in self.known]
-            if new:
-                raw, at = words.data.tobytes(), missed[example[new]]
-                self._learn([raw[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())],
-                            [keys[i] for i in new])
-            found = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+            raw, at, found = words.data.tobytes(), missed[example], self.known + np.arange(len(different))
+            self._learn([raw[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())])
             entries[missed] = found[where]
-            slots = (different >> np.uint64(43)).astype(np.int64)
+            slots = (different >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
             self.slot_hash[slots], self.slot_entry[slots] = different, found
         return entries
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, one after the other, and the number of ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
+        if self.known > KNOWN_WORDS:
             self._forget()
         entries = self._entries(words)
         begins = self.begins[entries]
