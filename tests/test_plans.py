@@ -26,6 +26,19 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture()
+def plans_of(spark, data_dir, monkeypatch):
+    """A function that runs a job and returns the plans of its result and of every table it stores."""
+    plans, write = [], jobs.Lake.write
+
+    def recorded(lake, df, *args, **options):
+        plans.append(physical_plan(df))
+        return write(lake, df, *args, **options)
+
+    monkeypatch.setattr(jobs.Lake, "write", recorded)
+    return lambda name: "\n".join([physical_plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))), *plans])
+
+
 def global_windows(plan: str) -> list[str]:
     """Window specs whose first element is an ordering or the frame, i.e. with no partition key."""
     firsts = re.findall(r"windowspecdefinition\(([^,)]*)", plan)
@@ -43,14 +56,14 @@ def test_global_window_guard_detects_unpartitioned_windows(spark):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_is_jvm_side_and_partitioned(spark, data_dir, name):
-    plan = physical_plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+def test_plan_is_jvm_side_and_partitioned(plans_of, name):
+    plan = plans_of(name)
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
     assert not global_windows(plan), f"{name} has a window without a partition key"
 
 
-def test_report_scan_reads_only_needed_columns(spark, data_dir):
-    plan = physical_plan(jobs.daily_general_report(spark, str(data_dir / "sf0.001")))
+def test_report_scan_reads_only_needed_columns(plans_of):
+    plan = plans_of("daily_general_report")
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "weather_hourly" in line]
     assert scans and all("weather:" not in line and "ingestion_id" not in line for line in scans)
