@@ -8,6 +8,10 @@ number of comparisons that grows with the documents and not with a group's squar
 
 A first pass over short prefixes finds the documents that have any neighbour. Only their texts are
 sorted, so a task can check its candidates on the full sets and return nothing but links.
+
+A region may hold more documents than a neighbourhood spans. Where such a region still has
+several components after that, its documents outside the largest one are compared with all others of the region,
+block by block. So no link is lost between documents that share a short prefix in any order.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ COMPARED = 8        # of these, in which neighbours are compared
 DEPTH = 12          # hashes by which an order sorts
 SHARED = 3          # hashes that neighbours share in at least one order
 REACH = 128         # neighbours compared on either side, by longest common prefix
+BLOCK = 512         # documents of a larger region that a task holds at once
 SETS = "doc_id long, n_shingles long, set_digest binary, prefixes binary"
 
 
@@ -105,8 +110,8 @@ def _with_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(list(dict.fromkeys(found)), pa.int64())], ["doc_id"])
 
 
-class _Neighbourhood:
-    """The last rows of an order, and which of them are linked already."""
+class _Comparison:
+    """Compares rows (id, packed text, shingles once needed) and remembers which are linked already."""
 
     def __init__(self, min_percent: int):
         self.min_percent = min_percent
@@ -114,10 +119,6 @@ class _Neighbourhood:
         # five standard deviations below the wanted share of equal hashes
         self.least_equal = hashes * share - 5 * (hashes * share * (1 - share)) ** 0.5
         self.unpack = zstandard.ZstdDecompressor().decompress
-        self.size = 0
-        self.signatures = np.zeros((2 * REACH, ORDERS * DEPTH), np.uint16)
-        self.firsts = np.zeros(2 * REACH, "S16")
-        self.rows: list[list] = []      # id, packed text, shingles once needed
         self.leader: dict[int, int] = {}
 
     def _find(self, doc_id: int) -> int:
@@ -140,6 +141,17 @@ class _Neighbourhood:
         shared = int((both[1:] == both[:-1]).sum())
         return 100 * shared >= self.min_percent * (len(one) + len(two) - shared)
 
+
+class _Neighbourhood(_Comparison):
+    """The last rows of an order."""
+
+    def __init__(self, min_percent: int):
+        super().__init__(min_percent)
+        self.size = 0
+        self.signatures = np.zeros((2 * REACH, ORDERS * DEPTH), np.uint16)
+        self.firsts = np.zeros(2 * REACH, "S16")
+        self.rows: list[list] = []
+
     def add(self, doc_id: int, first: bytes, signature: bytes, packed: bytes) -> Iterator[tuple[int, int]]:
         """Links of the next row of the order to rows before it, but for those that others imply."""
         if self.size == 2 * REACH:
@@ -178,19 +190,107 @@ def _links(min_percent: int):
     return find
 
 
-def neighbour_links(sets: DataFrame, docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents with different, near-equal shingle sets.
-
-    Links that follow from others of the same task are left out, as they join no further documents.
-    """
+def with_neighbours(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id, hashes and packed text of the documents that share a short prefix with another in any order."""
     near = (_in_order(sets.select("doc_id", "prefixes"), ORDERS, SHARED).select("doc_id", "key")
             .transform(map_texts, _with_neighbour, "doc_id long").distinct())
     texts = packed_texts(docs.join(near, "doc_id", "left_semi"))
-    rows = stored(sets.select("doc_id", "prefixes").join(texts, "doc_id"), "texts-with-neighbours")
+    return stored(sets.select("doc_id", "prefixes").join(texts, "doc_id"), "texts-with-neighbours")
+
+
+def neighbour_links(rows: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Pairs ``a``, ``b`` of neighbours in an order with different, near-equal shingle sets.
+
+    Links that follow from others of the same task are left out, as they join no further documents.
+    """
     return (_in_order(rows, COMPARED, DEPTH).select("doc_id", "key", "prefixes", "packed")
             .transform(map_texts, _links(min_percent), "a long, b long"))
 
 
+class _Block(_Comparison):
+    """Some rows of a crowded region, and the rows of other components that are compared with them."""
+
+    def __init__(self, min_percent: int):
+        super().__init__(min_percent)
+        self.rows: list[list] = []
+        self.components: list[int] = []
+        self.signatures: list[np.ndarray] = []
+
+    def hold(self, row: list, component: int, signature: np.ndarray) -> None:
+        self.rows.append(row)
+        self.components.append(component)
+        self.signatures.append(signature)
+
+    def ask(self, row: list, component: int, signature: np.ndarray) -> Iterator[tuple[int, int]]:
+        if isinstance(self.signatures, list):   # the block is complete
+            self.signatures, self.components = np.array(self.signatures), np.array(self.components)
+        others = np.flatnonzero(self.components != component)
+        likely = others[(self.signatures[others] == signature).sum(axis=1) >= self.least_equal]
+        for other in likely.tolist():
+            one, two = self._find(component), self._find(int(self.components[other]))
+            if one != two and self._linked(row, self.rows[other]):
+                self.leader[max(one, two)] = min(one, two)
+                yield row[0], self.rows[other][0]
+
+
+def _block_links(min_percent: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, block = None, None
+        for batch in batches:
+            links = []
+            for cell, asks, component, doc_id, prefixes, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if cell != current:
+                    current, block = cell, _Block(min_percent)
+                row, signature = [doc_id, packed, None], np.frombuffer(prefixes, np.uint16)
+                if asks:
+                    links += block.ask(row, component, signature)
+                else:
+                    block.hold(row, component, signature)
+            left, right = list(zip(*links)) or [()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+    return find
+
+
+def crowded_links(rows: DataFrame, reached: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Links between components ``reached`` so far, in regions with more rows than a neighbourhood spans.
+
+    Each row of such a region lies in one block. Rows outside the region's largest component visit every block,
+    so a group of very many near copies costs no more than its size.
+    """
+    prefix = F.substring("prefixes", F.col("number") * (2 * DEPTH) + 1, F.lit(2 * SHARED))
+    members = (
+        rows.select("doc_id", "prefixes").join(reached, F.col("doc_id") == F.col("id"), "left")
+        .select("doc_id", "prefixes", F.coalesce("component", "doc_id").alias("component"),
+                F.explode(F.sequence(F.lit(0), F.lit(COMPARED - 1))).alias("number"))
+        .select("doc_id", "component", F.concat(F.hex("number"), F.lit(":"), F.hex(prefix)).alias("region"))
+    )
+    crowds = stored(
+        members.groupBy("region", "component").count().groupBy("region")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+        .where((F.col("size") > REACH) & (F.col("largest.count") < F.col("size")))
+        .select("region", F.col("largest.component").alias("largest"), F.ceil(F.col("size") / BLOCK).alias("blocks")),
+        "crowded-regions")
+    members = members.join(crowds, "region")
+    held = members.select("doc_id", "component", "region", F.expr("pmod(xxhash64(doc_id), blocks)").alias("block"),
+                          F.lit(False).alias("asks"))
+    asking = members.where("component != largest").select(
+        "doc_id", "component", "region", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.lit(True).alias("asks"))
+    cell = F.concat_ws("/", "region", "block").alias("cell")
+    return (held.unionAll(asking).join(rows, "doc_id").select(cell, "asks", "component", "doc_id", "prefixes", "packed")
+            .repartition("cell").sortWithinPartitions("cell", "asks")
+            .transform(map_texts, _block_links(min_percent), "a long, b long"))
+
+
+def components_of(rows: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """``id`` and ``component`` of all linked documents of ``rows``."""
+    reached = smallest_reachable(neighbour_links(rows, min_percent))
+    more = stored(crowded_links(rows, reached, min_percent), "links-of-crowded-regions")
+    if more.isEmpty():
+        return reached
+    return smallest_reachable(reached.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(more))
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents linked by near-equal shingle sets, directly or through others.
 
@@ -204,7 +304,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     sets = stored(docs.transform(map_texts, _sets, SETS), "shingle-sets")
     groups = stored(sets.where("set_digest is not null and doc_id is not null").groupBy("set_digest")
                     .agg(F.min("doc_id").alias("doc_id"), F.first("prefixes").alias("prefixes")), "distinct-sets")
-    reached = smallest_reachable(neighbour_links(groups, docs, min_percent))
+    reached = components_of(with_neighbours(groups, docs), min_percent)
     components = groups.join(reached, F.col("doc_id") == F.col("id"), "left").select(
         F.col("set_digest").alias("digest"), F.coalesce("component", "doc_id").alias("component"))
     return (

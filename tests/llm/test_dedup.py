@@ -74,7 +74,9 @@ def shingles(text):
     return {tuple(folded[i:i + 5]) for i in range(max(len(folded) - 4, 1))} if folded else set()
 
 
-def test_near_duplicates(spark):
+@pytest.mark.parametrize("reach", [near_dup.REACH, 1])
+def test_near_duplicates(spark, monkeypatch, reach):
+    monkeypatch.setattr(near_dup, "REACH", reach)
     docs = corpus(seed=5, size=200)
     rows = {r.doc_id: r for r in near_dup.near_duplicates(spark.createDataFrame(docs, DDL)).collect()}
     sets = {doc_id: shingles(text) for doc_id, text in docs}
@@ -92,6 +94,27 @@ def test_near_duplicates(spark):
         i: (len(sets[i]), c, i == c) for i, c in component.items()}
 
 
+def test_links_of_crowded_regions_join_all_components(spark, monkeypatch):
+    """Without any neighbour links, comparing blocks alone must find every component."""
+    monkeypatch.setattr(near_dup, "REACH", 1)
+    monkeypatch.setattr(near_dup, "BLOCK", 4)
+    rnd = random.Random(1)
+    docs = []
+    for group in range(3):
+        base = words(rnd, 300).split(" ")
+        for i in range(12):
+            text = base.copy()
+            text[20 * i] = f"other{i}"
+            docs.append((group * 100 + i, " ".join(text)))
+    docs = spark.createDataFrame(docs, DDL)
+    sets = docs.transform(near_dup.map_texts, near_dup._sets, near_dup.SETS)
+    rows = near_dup.with_neighbours(sets, docs)
+    none = spark.createDataFrame([], "id long, component long")
+    links = near_dup.crowded_links(rows, none)
+    found = near_dup.smallest_reachable(links).collect()
+    assert {r.id: r.component for r in found} == {g * 100 + i: g * 100 for g in range(3) for i in range(12)}
+
+
 def remaining(docs):
     """Doc id to (bytes, bytes removed, spans, digest of the rest), by a set of all windows."""
     seen, out = set(), {}
