@@ -16,6 +16,7 @@ from aerolith.functions.columns import (
     hours_between,
     kelvin_to_celsius,
     local_day,
+    local_epoch,
     location_slug,
     map_strict,
     parse_ntz,
@@ -38,6 +39,7 @@ __all__ = [
     "hours_between",
     "kelvin_to_celsius",
     "local_day",
+    "local_epoch",
     "location_slug",
     "map_strict",
     "parse_ntz",

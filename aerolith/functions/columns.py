@@ -56,6 +56,12 @@ def day_end_epoch(day: Column | str) -> Column:
     return day_start_epoch(day) + (SECONDS_PER_DAY - 1)
 
 
+def local_epoch(day: Column | str, zone: str) -> Column:
+    """Epoch second at which a date begins in an IANA time zone."""
+    begin = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(day).cast("timestamp_ntz"))
+    return F.floor(utc_epoch_micros(begin) / 1_000_000).cast("bigint")
+
+
 def parse_ntz(text: Column | str) -> Column:
     """ISO-8601 text (microseconds allowed) to a zoneless timestamp; malformed text raises."""
     return _col(text).cast("timestamp_ntz")

@@ -15,13 +15,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import costs, ingest, json_tables, quality, sketches
+from aerolith.operators import catch_up, costs, ingest, json_tables, quality, sketches
 from aerolith.plans import pipeline, reports
 from aerolith.plans.bronze import stage_weather, write_bronze
 from aerolith.plans.chain import example_model, run_model
 from aerolith.plans.lake import Lake
 from aerolith.session import shared_dir, unique_path
 from aerolith.sources import api, places
+from aerolith.sources.recorded import recorded_answers
 
 DEFAULT_RUN_ID = "manual-run"
 DEFAULT_RUN_TIME = datetime(2026, 1, 1, 6, 0, 0)
@@ -329,6 +330,24 @@ def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date
     return ingest.resume_windows(weather, air, _places(spark, folder), as_of, start)
 
 
+def _recorded(spark, folder, max_attempts: int):
+    return lambda windows: recorded_answers(windows, table(spark, folder, "replay_pages"), max_attempts)
+
+
+def resume_history_fetch(spark, folder, as_of: date = date(2026, 1, 8), zone: str = "Europe/Madrid", max_attempts: int = 7,
+                         run_start: datetime = DEFAULT_RUN_TIME, lake_root: str | None = None) -> DataFrame:
+    """Fetch and save what each place lacks up to the day before ``as_of``, from recorded answers of the API."""
+    return catch_up.continue_history(*_raw(spark, folder), _geocoded(spark, folder), _recorded(spark, folder, max_attempts),
+                                     default_lake(spark, lake_root), as_of, run_start, zone)
+
+
+def backfill_missing_days(spark, folder, zone: str = "Europe/Madrid", max_attempts: int = 7,
+                          run_start: datetime = DEFAULT_RUN_TIME, lake_root: str | None = None) -> DataFrame:
+    """Fetch and save the days missing within each place's history; one row per such day with what was recovered."""
+    return catch_up.backfill(*_raw(spark, folder), _geocoded(spark, folder), _recorded(spark, folder, max_attempts),
+                             default_lake(spark, lake_root), run_start, zone)
+
+
 def ingest_api_history(spark, folder, source: str = "SkyData", run_start: datetime = DEFAULT_RUN_TIME,
                        destinations: list[str] | None = None) -> DataFrame:
     """Latest copy of every record the API returned, with place, day and audit stamps."""
