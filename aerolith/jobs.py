@@ -15,13 +15,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import catch_up, costs, ingest, json_tables, quality, sketches
+from aerolith.operators import catch_up, compaction, costs, ingest, json_tables, quality, sketches
 from aerolith.plans import pipeline, reports
 from aerolith.plans.bronze import stage_weather, write_bronze
 from aerolith.plans.chain import example_model, run_model
 from aerolith.plans.lake import Lake
 from aerolith.session import shared_dir, unique_path
 from aerolith.sources import api, places
+from aerolith.sources.raw import read_raw_partitioned
 from aerolith.sources.recorded import recorded_answers
 
 DEFAULT_RUN_ID = "manual-run"
@@ -266,9 +267,22 @@ def bucket_by_day(spark, folder, zone: str = "Europe/Madrid") -> DataFrame:
     return quality.bucket_by_day(*_raw(spark, folder), zone=zone)
 
 
-def raw_after_refetch(spark, folder) -> DataFrame:
-    """Per place-day folder: the latest run, rows it keeps and rows it replaces."""
-    return quality.raw_after_refetch(*_raw(spark, folder))
+def raw_after_refetch(spark, folder, lake_root: str | None = None) -> DataFrame:
+    """Per place-day folder: the latest run, rows it keeps and rows it replaces.
+
+    Stores the rows that are kept, replacing only the place-days present in the given tables.
+    """
+    lake, (weather, air) = default_lake(spark, lake_root), _raw(spark, folder)
+    quality.replace_place_days(quality.current_files(weather), lake.path("raw", "weather"))
+    quality.replace_place_days(quality.current_files(air), lake.path("raw", "air_pollution"))
+    return quality.raw_after_refetch(weather, air)
+
+
+def compact_raw_history(spark, folder, lake_root: str | None = None) -> DataFrame:
+    """Rewrite the raw history into few large files; returns what these hold per endpoint and day."""
+    lake, (weather, air) = default_lake(spark, lake_root), _raw(spark, folder)
+    return compaction.contents({"weather": compaction.compact(weather, lake, "weather_compact"),
+                                "air_pollution": compaction.compact(air, lake, "air_pollution_compact")})
 
 
 def quarantine_bad_readings(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
@@ -341,6 +355,19 @@ def resume_history_fetch(spark, folder, as_of: date = date(2026, 1, 8), zone: st
                                      default_lake(spark, lake_root), as_of, run_start, zone)
 
 
+def nightly_run(spark, folder, as_of: date = date(2026, 1, 8), zone: str = "Europe/Madrid", max_attempts: int = 7,
+                run_start: datetime = DEFAULT_RUN_TIME, lake_root: str | None = None) -> DataFrame:
+    """Complete the place list, fetch and save what is new, and rebuild all layers; returns the daily report."""
+    lake, (weather, air) = default_lake(spark, lake_root), _raw(spark, folder)
+    geocode_places(spark, folder, lake.root)
+    resume_history_fetch(spark, folder, as_of, zone, max_attempts, run_start, lake.root)
+    root = f"{lake.root}/raw/history"
+    weather = weather.unionByName(read_raw_partitioned(spark, root, "weather", weather.schema))
+    air = air.unionByName(read_raw_partitioned(spark, root, "air_pollution", air.schema))
+    pipeline.refresh_all_layers(spark, weather, air, lake, f"nightly-{as_of}", run_start)
+    return lake.read("gold", "daily_general_report")
+
+
 def backfill_missing_days(spark, folder, zone: str = "Europe/Madrid", max_attempts: int = 7,
                           run_start: datetime = DEFAULT_RUN_TIME, lake_root: str | None = None) -> DataFrame:
     """Fetch and save the days missing within each place's history; one row per such day with what was recovered."""
@@ -350,11 +377,13 @@ def backfill_missing_days(spark, folder, zone: str = "Europe/Madrid", max_attemp
 
 def ingest_api_history(spark, folder, source: str = "SkyData", run_start: datetime = DEFAULT_RUN_TIME,
                        destinations: list[str] | None = None) -> DataFrame:
-    """Latest copy of every record the API returned, with place, day and audit stamps."""
+    """Latest copy of every record the API returned, with place, day and audit stamps.
+
+    Stores them in each of ``destinations`` (default: the raw history of a new lake).
+    """
     recs = ingest.raw_records(_pages(spark, folder), _geocoded(spark, folder),
                               source=source, run_start=run_start)
-    if destinations:
-        ingest.write_raw(recs, destinations)
+    ingest.write_raw(recs, destinations or [f"{default_lake(spark, None).root}/raw/history"])
     return recs.drop("record")
 
 

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,14 +64,25 @@ def _means(assigned: DataFrame, dims: int) -> dict[int, list[float]]:
     return {r["cluster"]: [r[f"m{i}"] for i in range(dims)] for r in rows}
 
 
+def _refilled(points: DataFrame, means: dict[int, list[float]], k: int) -> list[list[float]]:
+    """``k`` centres: the means, and for each empty cluster one of the places farthest from all of them."""
+    empty = [i for i in range(k) if i not in means]
+    if empty:
+        nearest = F.array_min(F.array(*[_sq_dist(F.col("x"), c) for c in means.values()]))
+        far = points.select("x").distinct().orderBy(nearest.desc(), "x").limit(len(empty)).collect()
+        means = means | {i: list(row["x"]) for i, row in zip(empty, far)}
+    return [means[i] for i in range(k)]
+
+
 def climate_clusters(daily_report: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
     """Places grouped into ``k`` climate types as a converged k-means partition.
 
     MLlib's k-means (k-means|| start, Lloyd iterations) gives the initial partition; then
     Lloyd steps are repeated on the final assignment until no place moves, so every
     centre is the mean of its members and every place sits at its nearest centre.
-    Each step is one distributed aggregate of ``k`` rows. Empty clusters are dropped and
-    re-labelled, so labels are 0..m-1 with m = min(k, distinct feature vectors).
+    Each step is one distributed aggregate of ``k`` rows. A cluster that loses all its places starts
+    anew at the place farthest from its centre, so labels are 0..m-1 with m = min(k, distinct
+    feature vectors). Raises if places still move after ``max_rounds`` steps.
     """
     points = climate_features(daily_report).cache()
     dims = len(CLIMATE_FEATURES)
@@ -83,7 +94,7 @@ def climate_clusters(daily_report: DataFrame, k: int = 4, seed: int = 7, max_rou
     assigned = _assign(points, centres)
     for _ in range(max_rounds):
         means = _means(assigned, dims)
-        new_centres = [means[i] for i in sorted(means)]
+        new_centres = _refilled(points, means, k_eff)
         reassigned = _assign(points, new_centres).cache()
         moved = (
             reassigned.alias("n").join(assigned.alias("o"), "location")
@@ -93,6 +104,8 @@ def climate_clusters(daily_report: DataFrame, k: int = 4, seed: int = 7, max_rou
         assigned, centres = reassigned, new_centres
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"places still change clusters after {max_rounds} steps")
     dist = F.sqrt(F.element_at(F.array(*[_sq_dist(F.col("x"), c) for c in centres]), F.col("cluster") + 1))
     out = assigned.select("location", "cluster", dist.alias("distance"))
     points.unpersist()
@@ -146,7 +159,3 @@ def save_rain_model(spark: SparkSession, model: PipelineModel, path: str, cutoff
     model.write().overwrite().save(f"{path}/model")
     meta = json.dumps({"trained_before": cutoff.isoformat(), "features": list(RAIN_FEATURES)})
     spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/training")
-
-
-def class_probabilities(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("p", vector_to_array("probability"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions import file_stem, hours_between, local_day, parse_ntz, utc_day
-from aerolith.sources.raw import AIR_POLLUTION, WEATHER, history
+from aerolith.sources.raw import AIR_POLLUTION, WEATHER, history, with_place
 
 IGNORED_FOR_VERSIONS = ("path", "ingestion_id", "ingested_at")
 
@@ -234,6 +234,21 @@ def raw_after_refetch(weather: DataFrame, air: DataFrame) -> DataFrame:
     )
 
 
+def current_files(raw: DataFrame) -> DataFrame:
+    """The rows of each place-day's latest run, with its ``location`` and ``day``."""
+    placed = with_place(raw).withColumnRenamed("folder_day", "day")
+    per_run = placed.groupBy("location", "day", "ingestion_id").agg(F.max(parse_ntz("ingested_at")).alias("last_at"))
+    latest = per_run.groupBy("location", "day").agg(F.max(F.struct("last_at", "ingestion_id")).alias("latest"))
+    return placed.join(latest.select("location", "day", "latest.ingestion_id"), ["location", "day", "ingestion_id"],
+                       "left_semi")
+
+
+def replace_place_days(rows: DataFrame, root: str) -> None:
+    """Store rows by day and place; place-days that ``rows`` does not hold stay as they are."""
+    (rows.hint("rebalance", "day", "location").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "location").parquet(root))
+
+
 def quarantine_rules() -> list[tuple[str, F.Column]]:
     """Rules in the order they are tested: (reason, condition under which a row fails)."""
     return [

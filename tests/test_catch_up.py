@@ -89,3 +89,42 @@ def test_a_stopped_run_resumes_without_a_gap(spark, scratch):
     root = f"{stopped.root}/raw/history"
     resumed = run("twice", *(read_raw_partitioned(spark, root, e) for e in ("weather", "air_pollution")), FailingServer())
     assert stored(resumed) == stored(once)
+
+
+def test_nightly_run_extends_the_report_and_repeats(spark, data_dir, scratch):
+    folder = str(data_dir / "odd")
+    before = jobs.daily_general_report(spark, folder)
+    root = str(scratch / "lake")
+    first = {(r.location, r.recorded_day): r for r in jobs.nightly_run(spark, folder, lake_root=root).collect()}
+    fetched = jobs.resume_history_fetch(spark, folder)
+    new_days = {(r[0], r[1]) for r in fetched.where("endpoint = 'weather'").selectExpr(
+        "location", "to_date(timestamp_seconds(dt))").distinct().collect()}
+    old = {(r.location, r.recorded_day): r for r in before.collect()}
+    assert new_days and set(first) == set(old) | new_days
+    touched = {(r[0], r[1]) for r in fetched.selectExpr("location", "to_date(timestamp_seconds(dt))").distinct().collect()}
+    assert all(str(first[key].avg_temperature)[:10] == str(old[key].avg_temperature)[:10] for key in set(old) - touched)
+
+
+def test_compacted_history_holds_every_record(spark, data_dir, scratch):
+    folder, root = str(data_dir / "odd"), str(scratch / "lake")
+    for _ in range(2):      # the second run replaces the first one's files
+        rows = jobs.compact_raw_history(spark, folder, root).collect()
+    weather = jobs.table(spark, folder, "weather_hourly")
+    assert sum(r.records for r in rows if r.endpoint == "weather") == weather.count()
+    assert sum(r.old_files for r in rows if r.endpoint == "weather") == weather.select("path").distinct().count()
+    back = spark.read.parquet(f"{root}/raw/weather_compact.parquet").drop("file_day")
+    assert back.exceptAll(weather).count() == 0
+
+
+def test_refetched_place_days_are_stored_and_others_kept(spark, scratch):
+    from aerolith.operators import quality
+
+    root = str(scratch / "files")
+    rows = [("raw/weather/2025-12-01/a.json", 1, "r1", "2025-12-02T00:00:00"),
+            ("raw/weather/2025-12-01/a.json", 2, "r1", "2025-12-02T00:00:00"),
+            ("raw/weather/2025-12-01/a.json", 1, "r2", "2025-12-03T00:00:00"),
+            ("raw/weather/2025-12-02/a.json", 9, "r1", "2025-12-02T00:00:00")]
+    quality.replace_place_days(quality.current_files(spark.createDataFrame(rows, HISTORY)), root)
+    again = [("raw/weather/2025-12-01/a.json", 5, "r3", "2025-12-04T00:00:00")]
+    quality.replace_place_days(quality.current_files(spark.createDataFrame(again, HISTORY)), root)
+    assert sorted((r.dt, r.ingestion_id) for r in spark.read.parquet(root).collect()) == [(5, "r3"), (9, "r1")]

@@ -37,3 +37,9 @@ def test_rain_classifier_beats_majority_and_recalls_both_sides(spark, data_dir,
     assert (dry.predicted == "dry").mean() >= 0.5
     assert (wet.predicted != "dry").mean() >= 0.5
     assert (scratch / "ml" / "rain_class_model" / "model").exists()
+
+
+def test_an_emptied_cluster_starts_at_the_farthest_place(spark):
+    points = spark.createDataFrame([([0.0] * 5,), ([1.0] * 5,), ([9.0] * 5,)], "x array<double>")
+    centres = learning._refilled(points, {0: [0.5] * 5, 2: [0.4] * 5}, 3)
+    assert centres == [[0.5] * 5, [9.0] * 5, [0.4] * 5]
