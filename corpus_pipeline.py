@@ -26,8 +26,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near duplicates."""
-    return only(docs, near_duplicates(docs).where("kept"))
+    """Keep one of each group of documents that share at least four fifths of their shingles."""
+    return only(docs, near_duplicates(docs, min_percent=80).where("kept"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
