@@ -6,6 +6,7 @@ Each stage reads what the one before wrote, so a run that is interrupted loses o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolith.llm.exact_dedup import exact_duplicates
 from aerolith.llm.mixing import mix_sources
@@ -31,8 +32,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents by the sources' target weights, each once at most."""
-    return only(docs, mix_sources(docs, max_epochs=1))
+    """Draw documents by the sources' target weights; a document has a row for each epoch that draws it."""
+    drawn = mix_sources(docs).select(F.col("doc_id").alias("_drawn_id"), "epoch").distinct()
+    return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["_drawn_id"])).select(docs["*"])
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,8 +194,18 @@ def test_nearest_examples_equal_a_full_search():
         assert index.ids[at].tolist() == best[cosines[best] > 0].tolist() and np.allclose(found, cosines[best][:len(found)])
 
 
-def test_pipeline(spark, data_dir):
+def test_pipeline(spark, data_dir, monkeypatch):
+    """Every piece of a document is packed once for each time that the document was drawn."""
     import corpus_pipeline
 
-    packed = corpus_pipeline.run(spark, str(data_dir / "odd"))
-    assert packed.groupBy("doc_id", "piece").count().where("count > 1").count() == 0 and packed.count() > 300
+    drawn = Counter()
+
+    def packing(spark, docs, sf_dir):
+        drawn.update(r.doc_id for r in docs.select("doc_id").collect())
+        return corpus_pipeline.packing(spark, docs, sf_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("packing", packing)])
+    packed = corpus_pipeline.run(spark, str(data_dir / "odd")).collect()
+    pieces = Counter((r.doc_id, r.piece) for r in packed)
+    assert {i for i, _ in pieces} == set(drawn) and all(n == drawn[i] for (i, _), n in pieces.items())
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed) > 300
