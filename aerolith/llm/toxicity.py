@@ -1,17 +1,18 @@
 """Toxicity scores by the nearest labelled examples.
 
-Features are words and the beginnings of words, which also meet forms that no example has. Those that
-tell toxic examples from others are kept, and every text is a TF-IDF vector of them. Its nearest
-examples by cosine come from an inverted index in blocks: the largest weight of each feature in a
-block bounds the similarity of all its examples, so most blocks are passed over and the result is
-still exact. The examples vote by their squared similarity; texts far from all of them get the
-rate of toxic texts among examples without any feature.
+Features are words and the beginnings of words, which also meet forms that no example has. A text is a TF-IDF vector
+of all features that are more frequent in toxic examples than in others, each weighted by how much more. That
+ratio is smoothed: a feature of few examples weighs little, but it counts. The nearest
+examples by cosine come from an inverted index. They vote by their squared similarity; texts far from all of them
+get the rate of toxic texts among examples without any feature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,9 @@ from aerolith.llm.texts import Words, mix, range_hashes, word_slices
 
 EXAMPLES = 20_000       # labelled texts learned from; of more, those with the smallest id hashes
 BEGINNINGS = (4, 5, 6)  # bytes
-MIN_TOXIC = 5           # examples that a feature must occur in
-MIN_CHI2 = 30.0
-MIN_SHARE = 0.5         # of a feature's examples that are toxic
-BLOCK = 64              # examples
+SMOOTHING = 20.0        # examples of the average rate that are added to those of each feature
+COMMON = 512            # features whose weights are kept for all examples, to multiply them quickly
+TOGETHER = 64           # texts compared at once
 NEIGHBOURS = 15
 PRIOR = 1.0             # weight of the rate of all examples among the votes
 THRESHOLD = 0.3
@@ -61,7 +61,7 @@ def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 @dataclass
 class Vocabulary:
-    """The chosen features: sorted hashes, a quick test for them, and their weights."""
+    """The telling features: sorted hashes, a quick test for them, and their weights."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -94,58 +94,69 @@ class Vocabulary:
 
 
 class ExampleIndex:
-    """Labelled examples by feature, in blocks with the largest weight of each feature."""
+    """Labelled examples by feature."""
 
     def __init__(self, vectors: list[tuple[int, np.ndarray, np.ndarray]], toxic: np.ndarray, ids: np.ndarray, size: int):
-        # similar examples side by side make the blocks' bounds tight
-        vectors = sorted(vectors, key=lambda v: (int(v[1][np.argmax(v[2])]), v[0]))
         rows = np.array([v[0] for v in vectors], np.int64)
         self.toxic, self.ids = toxic[rows], ids[rows]
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.largest = np.zeros((size, self.blocks), np.float32)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        for block in range(self.blocks):
-            lists: dict[int, list] = {}
-            for place, (_, features, weights) in enumerate(vectors[block * BLOCK:(block + 1) * BLOCK]):
-                for feature, weight in zip(features.tolist(), weights.tolist()):
-                    lists.setdefault(feature, []).append((place, weight))
-            self.postings.append({f: (np.array([p for p, _ in x]), np.array([w for _, w in x])) for f, x in lists.items()})
-            for feature, entries in lists.items():
-                self.largest[feature, block] = np.nextafter(np.float32(max(w for _, w in entries)), np.float32(2))
-
-    def nearest(self, features: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of the largest cosine above 0, and these cosines; of equal ones the smallest ids."""
-        bounds = weights @ self.largest[features]
-        best_at, best = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] < best[-1]):
-                break
-            cosines = np.zeros(BLOCK)
-            for feature, weight in zip(features.tolist(), weights.tolist()):
-                if feature in self.postings[block]:
-                    places, values = self.postings[block][feature]
-                    cosines[places] += weight * values
-            places = np.flatnonzero(cosines > 0)
-            best_at, best = np.append(best_at, block * BLOCK + places), np.append(best, cosines[places].round(9))
-            order = np.lexsort((self.ids[best_at], -best))[:k]
-            best_at, best = best_at[order], best[order]
-        return best_at, best
-
-
-def _choose_features(examples: DataFrame) -> np.ndarray:
+        features = np.concatenate([v[1] for v in vectors] or [np.empty(0, np.int32)])
+        order = np.argsort(features, kind="stable")
+        self.starts = np.searchsorted(features[order], np.arange(size + 1))
+        self.examples = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[1]) for v in vectors])[order]
+        self.weights = np.concatenate([v[2] for v in vectors] or [np.empty(0, np.float32)])[order]
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each feature in a table of the COMMON most frequent ones, or -1; their weights in all examples."""
+        sizes = np.diff(self.starts)
+        chosen = np.argsort(-sizes, kind="stable")[:COMMON]
+        rows, table = np.full(len(sizes), -1), np.zeros((len(chosen), len(self.ids)))
+        rows[chosen] = np.arange(len(chosen))
+        for row, feature in enumerate(chosen.tolist()):
+            part = slice(self.starts[feature], self.starts[feature + 1])
+            table[row, self.examples[part]] = self.weights[part]
+        return rows, table
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, the k examples of the largest cosine above 0, and these cosines; of equal ones the smallest ids.
+
+        Common features are multiplied for all vectors at once, the others are looked up.
+        """
+        rows, table = self.common
+        known = np.zeros((len(vectors), len(table)))
+        for vector, (features, weights) in enumerate(vectors):
+            at = rows[features]
+            known[vector, at[at >= 0]] = weights[at >= 0]
+        for (features, weights), cosines in zip(vectors, known @ table):
+            rare = rows[features] < 0
+            starts, sizes = self.starts[features[rare]], self.starts[features[rare] + 1] - self.starts[features[rare]]
+            places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            cosines += np.bincount(self.examples[places], self.weights[places] * np.repeat(weights[rare], sizes), len(cosines))
+            cosines = cosines.round(9)
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+            best = np.flatnonzero((cosines >= least) & (cosines > 0))
+            best = best[np.lexsort((self.ids[best], -cosines[best]))[:k]]
+            yield best, cosines[best]
+
+
+def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the features that toxic examples have more often than others, and the logarithm of how much."""
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    n, bad = F.col("n").cast("double"), F.col("bad").cast("double")
-    expected = n * toxic / max(total, 1)
-    chi2 = (bad - expected) ** 2 / expected * (total / max(total - toxic, 1))
+    rate = toxic / max(total, 1)
     # copies of one text would make all of its words look telling
     counted = (examples.select("text", F.col("toxic") == 1).dropDuplicates(["text"])
-               .transform(map_texts, _count_labelled, "feature long, n long, toxic long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("bad")))
-    chosen = counted.where((bad >= MIN_TOXIC) & (bad >= MIN_SHARE * n) & (chi2 >= MIN_CHI2)).select("feature")
-    return np.sort(np.array([r[0] for r in chosen.collect()], np.int64).view(np.uint64))  # at most those of EXAMPLES texts
+               .transform(map_texts, _count_labelled, "feature long, n long, toxic long").groupBy("feature")
+               .agg(F.sum("n").alias("n"), F.sum("toxic").alias("bad")))
+    found = counted.where(F.col("bad") > F.col("n") * rate).toArrow()   # at most those of EXAMPLES texts
+    hashes, n, bad = (found.column(i).to_numpy() for i in range(3))
+    hashes = hashes.view(np.uint64)
+    order = np.argsort(hashes)
+    ratios = (bad + SMOOTHING * rate) / (n + SMOOTHING) / max(rate, 1e-9)
+    return hashes[order], np.log(ratios)[order]
 
 
 def _document_counts(docs: DataFrame, chosen: np.ndarray) -> np.ndarray:
-    """In how many of all documents each chosen feature occurs."""
+    """In how many of all documents each telling feature occurs."""
     vocabulary = Vocabulary(chosen, np.ones(len(chosen)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +169,32 @@ def _document_counts(docs: DataFrame, chosen: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(chosen), np.int64)
     if len(chosen):
         found = docs.select("text").transform(map_texts, count, "feature long, n long").groupBy("feature").sum("n")
-        for feature, n in found.collect():
-            counts[feature] = n
+        found = found.toArrow()
+        counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
     return counts
 
 
+def _index_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[ExampleIndex, float, float]:
+    """The index of the examples, and the rates of toxic ones among those without any feature and among all."""
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {row: (f.astype(np.int32).tobytes(), w.astype(np.float32).tobytes())
+                     for row, f, w in vocabulary.vectors(batch.column(1))}
+            rows = [found.get(i, (b"", b"")) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array([f for f, _ in rows], pa.binary()),
+                 pa.array([w for _, w in rows], pa.binary())], ["doc_id", "toxic", "features", "weights"])
+
+    table = (examples.select("doc_id", "text", F.col("toxic").cast("long"))
+             .transform(map_texts, vectors, "doc_id long, toxic long, features binary, weights binary").orderBy("doc_id").toArrow())
+    ids, toxic = (table.column(i).to_numpy() for i in range(2))
+    found = [(i, np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(w.as_buffer(), np.float32))
+             for i, (f, w) in enumerate(zip(table.column(2), table.column(3))) if len(f.as_buffer())]
+    plain = np.delete(toxic, [i for i, *_ in found])
+    return (ExampleIndex(found, toxic, ids, len(vocabulary.hashes)), float(plain.mean()) if len(plain) else 0.0,
+            float(toxic.mean()) if len(toxic) else 0.0)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text between 0 and 1 by its nearest labelled examples.
 
@@ -179,35 +211,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chosen_ids = shown.select("labelled", "toxic").orderBy(F.xxhash64("labelled"), "labelled").limit(EXAMPLES)
     examples = stored(docs.join(F.broadcast(chosen_ids), F.col("doc_id") == F.col("labelled"))
                       .select("doc_id", "text", "toxic"), "labelled-examples")
-    chosen = _choose_features(examples)
+    chosen, ratios = _telling_features(examples)
     total = docs.count()
-    vocabulary = Vocabulary(chosen, np.log((1 + total) / (1 + _document_counts(docs, chosen))) + 1)
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {row: (f, w) for row, f, w in vocabulary.vectors(batch.column(1))}
-            rows = [found.get(i, ([], [])) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([r[0] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.float64()))], ["doc_id", "toxic", "features", "weights"])
+    vocabulary = Vocabulary(chosen, ratios * (np.log((1 + total) / (1 + _document_counts(docs, chosen))) + 1))
 
-    rows = (examples.select("doc_id", "text", F.col("toxic").cast("long")).transform(map_texts,
-        vectors, "doc_id long, toxic long, features array<long>, weights array<double>").orderBy("doc_id").collect())
-    toxic = np.array([r["toxic"] for r in rows], np.int64)
-    index = ExampleIndex([(i, np.array(r["features"]), np.array(r["weights"])) for i, r in enumerate(rows) if r["features"]],
-                         toxic, np.array([r["doc_id"] for r in rows], np.int64), len(chosen))
-    plain = [r["toxic"] for r in rows if not r["features"]]
-    without, rate = float(np.mean(plain or [0])), float(toxic.mean()) if len(toxic) else 0.0
+    index, without, rate = _index_examples(examples, vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = np.full(batch.num_rows, without), [[] for _ in range(batch.num_rows)]
-            for row, features, weights in vocabulary.vectors(batch.column(2)):
-                at, cosines = index.nearest(features, weights)
-                if len(at):
-                    votes = cosines**2
-                    scores[row] = (votes @ index.toxic[at] + PRIOR * rate) / (votes.sum() + PRIOR)
-                    evidence[row] = index.ids[at[:3]].tolist()
+            texts = vocabulary.vectors(batch.column(2))
+            while some := list(islice(texts, TOGETHER)):
+                for (row, *_), (at, cosines) in zip(some, index.nearest([vector for _, *vector in some])):
+                    if len(at):
+                        votes = cosines**2
+                        scores[row] = (votes @ index.toxic[at] + PRIOR * rate) / (votes.sum() + PRIOR)
+                        evidence[row] = index.ids[at[:3]].tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32)),
                  pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "held_out", "score", "predicted", "evidence"])

@@ -7,6 +7,7 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerolith.llm import language_model, mixing, packing, quality, toxicity, url_filter, warc
@@ -176,7 +177,25 @@ def test_toxicity_of_unseen_forms(spark):
     assert toxicity.score_toxicity(spark.createDataFrame([], DDL + ", held_out boolean"), labels).count() == 0
 
 
-def test_nearest_examples_equal_a_full_search():
+def test_toxicity_of_words_with_few_examples(spark):
+    """A language with three toxic examples among many of another language still counts."""
+    rnd = random.Random(6)
+
+    def text(language, insult):     # words and insults are made up for the test
+        return " ".join([f"{language}{rnd.randrange(100)}" for _ in range(30)] + [insult] * bool(insult))
+
+    docs = [(i, text("one", "zorgle" if i % 8 == 0 else ""), False) for i in range(800)]
+    docs += [(1000 + i, text("two", "blarfus" if i < 6 else ""), i % 2 == 1) for i in range(60)]
+    labels = spark.createDataFrame([(i, int("zorgle" in t or "blarfus" in t)) for i, t, _ in docs], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(spark.createDataFrame(docs, DDL + ", held_out boolean"), labels)
+    scores = {r.doc_id: r.score for r in rows.where("held_out").collect()}
+    toxic = {1001, 1003, 1005}
+    assert min(scores[i] for i in toxic) > max(s for i, s in scores.items() if i not in toxic)
+
+
+@pytest.mark.parametrize("common", [0, 10, 512])
+def test_nearest_examples_equal_a_full_search(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON", common)
     generator = np.random.default_rng(0)
     vectors = []
     for i in range(500):
@@ -187,10 +206,10 @@ def test_nearest_examples_equal_a_full_search():
     dense = np.zeros((500, 40))
     for i, features, weights in vectors:
         dense[i, features] = weights
-    for _, features, weights in vectors[:60]:
+    nearest = index.nearest([vector for _, *vector in vectors[:60]])
+    for (_, features, weights), (at, found) in zip(vectors[:60], nearest, strict=True):
         cosines = (dense[:, features] @ weights).round(9)
         best = np.lexsort((np.arange(500), -cosines))[:15]
-        at, found = index.nearest(features, weights)
         assert index.ids[at].tolist() == best[cosines[best] > 0].tolist() and np.allclose(found, cosines[best][:len(found)])
 
 
