@@ -3,12 +3,14 @@
 Weights run down a tree of domains, languages and sources. Each node's budget is divided among its
 children by weight. A child that can't use its share, as it has too few tokens, leaves the
 remainder to its siblings, and only what all of them can't use goes back to their parent's
-siblings. Every source then contributes whole passes over its documents and a prefix of one more
-pass, each pass in an order of its own that a seed fixes.
+siblings. Every source then contributes whole passes over its documents and those of one more pass that
+still fit, each pass in an order of its own that a seed fixes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,14 +73,36 @@ def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], share:
     return leaves.join(budgets, list(LEVELS))
 
 
+def fill(waiting: DataFrame) -> Iterator[DataFrame]:
+    """Documents that fill the ``rest`` of each source's budget, in the order of ``slice`` and ``place``.
+
+    Each turn takes documents up to the first that would exceed the rest. Those that are too long for what then
+    remains are left out, and the next turn goes on behind them, until nothing fits.
+    """
+    earlier = Window.partitionBy(*LEVELS).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*LEVELS, "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    waiting = stored(waiting.where("tokens <= rest"), "waiting")
+    while not waiting.isEmpty():
+        slices = waiting.groupBy(*LEVELS, "slice").agg(F.sum("tokens").alias("slice_tokens"))
+        slices = slices.select(*LEVELS, "slice", F.coalesce(F.sum("slice_tokens").over(earlier), F.lit(0)).alias("before"))
+        placed = stored(waiting.join(slices, [*LEVELS, "slice"])
+                        .withColumn("used", F.col("before") + F.sum("tokens").over(within)).drop("before"), "placed")
+        taken = placed.where("used <= rest")
+        yield taken
+        sums = taken.groupBy(*LEVELS).agg(F.max("used").alias("taken"))
+        waiting = stored(placed.where("used > rest").join(sums, list(LEVELS))
+                         .withColumn("rest", F.col("rest") - F.col("taken")).drop("used", "taken")
+                         .where("tokens <= rest"), "waiting")
+
+
 def mix_sources(docs: DataFrame, domains: dict[str, str] = DOMAINS, weights: dict = WEIGHTS, share: float = 0.9,
                 max_epochs: int = 2, seed: int = SEED) -> DataFrame:
     """Draw documents so that sources come close to their target weights.
 
     Reads ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored, and a NULL lang or source is
     called "unknown". Returns doc_id, domain, lang, source, tokens and epoch: a document has a row for each
-    pass that includes it, up to ``max_epochs``. The last pass of a source ends before the first document that would
-    exceed the budget. Repeated rows are drawn each.
+    pass that includes it, up to ``max_epochs``. The last pass of a source leaves out documents that would exceed
+    the budget. Repeated rows are drawn each.
     """
     source = F.coalesce("source", F.lit("unknown"))
     counted = stored(docs.select(F.col("doc_id").cast("long"), _lookup(source, domains, "other").alias("domain"),
@@ -90,18 +114,15 @@ def mix_sources(docs: DataFrame, domains: dict[str, str] = DOMAINS, weights: dic
     drawn = stored(counted.join(budgets, list(LEVELS)), "sources-and-budgets")
     whole = drawn.where("passes > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
 
-    last = (drawn.withColumn("rest", F.col("budget") - F.col("passes") * F.col("supply")).where("rest > 0")
+    last = (drawn.withColumn("rest", F.col("budget") - F.col("passes") * F.col("supply"))
             .withColumn("epoch", (F.col("passes") + 1).cast("int"))
             .withColumn("place", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
             .withColumn("slice", F.pmod("place", F.lit(SLICES))))
-    slices = last.groupBy(*LEVELS, "slice").agg(F.sum("tokens").alias("slice_tokens"))
-    earlier = Window.partitionBy(*LEVELS).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(*LEVELS, "slice", F.coalesce(F.sum("slice_tokens").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*LEVELS, "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    prefix = (last.join(slices, [*LEVELS, "slice"]).withColumn("used", F.col("before") + F.sum("tokens").over(within))
-              .where("used <= rest"))
     columns = ["doc_id", *LEVELS, "tokens", "epoch"]
-    return whole.select(columns).unionAll(prefix.select(columns))
+    rows = whole.select(columns)
+    for part in fill(last.select(*columns, "place", "slice", "rest")):
+        rows = rows.unionAll(part.select(columns))
+    return rows
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

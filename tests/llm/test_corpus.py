@@ -98,6 +98,14 @@ def test_mixing_draws_whole_passes_and_a_prefix(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_a_long_document_does_not_end_a_pass(spark):
+    docs = [(i, "w " * (500 if i == 0 else 1), "en", "one") for i in range(250)]
+    df = spark.createDataFrame(docs, DDL + ", lang string, source string")
+    for seed in range(3):
+        rows = mixing.mix_sources(df, share=0.4, max_epochs=1, seed=seed).collect()
+        assert len({r.doc_id for r in rows}) == len(rows) and 398 <= sum(r.tokens for r in rows) <= 400
+
+
 def test_urls(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
     pages = spark.createDataFrame(
