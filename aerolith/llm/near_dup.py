@@ -32,7 +32,7 @@ from aerolith.llm.texts import Words, mix, windows, word_slices
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
-ORDERS = 16         # in which documents without neighbours are told from the others
+ORDERS = 16         # in which documents without neighbours are told from the others, and crowded regions are found
 COMPARED = 8        # of these, in which neighbours are compared
 DEPTH = 12          # hashes by which an order sorts
 SHARED = 3          # hashes that neighbours share in at least one order
@@ -262,7 +262,7 @@ def crowded_links(rows: DataFrame, reached: DataFrame, min_percent: int = MIN_PE
     members = (
         rows.select("doc_id", "prefixes").join(reached, F.col("doc_id") == F.col("id"), "left")
         .select("doc_id", "prefixes", F.coalesce("component", "doc_id").alias("component"),
-                F.explode(F.sequence(F.lit(0), F.lit(COMPARED - 1))).alias("number"))
+                F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("number"))
         .select("doc_id", "component", F.concat(F.hex("number"), F.lit(":"), F.hex(prefix)).alias("region"))
     )
     crowds = stored(

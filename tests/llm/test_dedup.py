@@ -115,6 +115,24 @@ def test_links_of_crowded_regions_join_all_components(spark, monkeypatch):
     assert {r.id: r.component for r in found} == {g * 100 + i: g * 100 for g in range(3) for i in range(12)}
 
 
+def test_crowded_regions_of_every_order_are_compared(spark, monkeypatch):
+    """Two near copies that share a short prefix only in one of the last orders are linked."""
+    monkeypatch.setattr(near_dup, "REACH", 1)
+    for i in range(2000):
+        base = [f"word{i}-{k}" for k in range(70)]
+        texts = [" ".join(base), " ".join([*base[:20], "other", *base[21:50], "other", *base[51:]])]
+        sets = [s for words in near_dup.word_slices(pa.array(texts)) for s in near_dup.shingle_sets(words)]
+        one, two = (near_dup.min_hashes(s).reshape(near_dup.ORDERS, -1)[:, :near_dup.SHARED] for s in sets)
+        shared = np.flatnonzero((one == two).all(axis=1))
+        if len(shared) and shared[0] >= near_dup.COMPARED:
+            break
+    assert len(shared) and shared[0] >= near_dup.COMPARED
+    docs = spark.createDataFrame(list(enumerate(texts)), DDL)
+    rows = near_dup.with_neighbours(docs.transform(near_dup.map_texts, near_dup._sets, near_dup.SETS), docs)
+    links = near_dup.crowded_links(rows, spark.createDataFrame([], "id long, component long"), min_percent=70).collect()
+    assert {frozenset(link) for link in links} == {frozenset((0, 1))}
+
+
 def remaining(docs):
     """Doc id to (bytes, bytes removed, spans, digest of the rest), by a set of all windows."""
     seen, out = set(), {}
