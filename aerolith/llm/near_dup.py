@@ -10,8 +10,8 @@ A first pass over short prefixes finds the documents that have any neighbour. On
 sorted, so a task can check its candidates on the full sets and return nothing but links.
 
 A region may hold more documents than a neighbourhood spans. Where such a region still has
-several components after that, its documents outside the largest one are compared with all others of the region,
-block by block. So no link is lost between documents that share a short prefix in any order.
+several components after that, its documents are joined by their rarest shingles, which finds every link between
+them. So no link is lost between documents that share a short prefix in any order.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ COMPARED = 8        # of these, in which neighbours are compared
 DEPTH = 12          # hashes by which an order sorts
 SHARED = 3          # hashes that neighbours share in at least one order
 REACH = 128         # neighbours compared on either side, by longest common prefix
-BLOCK = 512         # documents of a larger region that a task holds at once
+KINDS = 1 << 20     # of shingles, counted together to tell rare ones from frequent ones
 SETS = "doc_id long, n_shingles long, set_digest binary, prefixes binary"
 
 
@@ -133,7 +133,7 @@ class _Comparison:
             row[2] = next(s for words in word_slices(text) for s in shingle_sets(words))
         return row[2]
 
-    def _linked(self, row: list, other: list) -> bool:
+    def linked(self, row: list, other: list) -> bool:
         one, two = self._shingles(row), self._shingles(other)
         if 100 * min(len(one), len(two)) < self.min_percent * max(len(one), len(two)):
             return False
@@ -168,7 +168,7 @@ class _Neighbourhood(_Comparison):
             near = near[likely][np.argsort(-equal[likely], kind="stable")]
             for other in near.tolist():
                 one, two = self._find(doc_id), self._find(self.rows[other][0])
-                if one != two and self._linked(row, self.rows[other]):
+                if one != two and self.linked(row, self.rows[other]):
                     self.leader[max(one, two)] = min(one, two)
                     yield doc_id, self.rows[other][0]
         else:
@@ -207,79 +207,124 @@ def neighbour_links(rows: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
             .transform(map_texts, _links(min_percent), "a long, b long"))
 
 
-class _Block(_Comparison):
-    """Some rows of a crowded region, and the rows of other components that are compared with them."""
+def _unpacked_sets(packed: pa.Array) -> Iterator[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for text in packed:     # one at a time, as a few hundred packed texts may be long
+        yield next(s for words in word_slices(pa.array([unpack(text.as_py()).decode()])) for s in shingle_sets(words))
 
-    def __init__(self, min_percent: int):
-        super().__init__(min_percent)
-        self.rows: list[list] = []
-        self.components: list[int] = []
-        self.signatures: list[np.ndarray] = []
 
-    def hold(self, row: list, component: int, signature: np.ndarray) -> None:
-        self.rows.append(row)
-        self.components.append(component)
-        self.signatures.append(signature)
-
-    def ask(self, row: list, component: int, signature: np.ndarray) -> Iterator[tuple[int, int]]:
-        if isinstance(self.signatures, list):   # the block is complete
-            self.signatures, self.components = np.array(self.signatures), np.array(self.components)
-        others = np.flatnonzero(self.components != component)
-        likely = others[(self.signatures[others] == signature).sum(axis=1) >= self.least_equal]
-        for other in likely.tolist():
-            one, two = self._find(component), self._find(int(self.components[other]))
-            if one != two and self._linked(row, self.rows[other]):
-                self.leader[max(one, two)] = min(one, two)
-                yield row[0], self.rows[other][0]
-
-
-def _block_links(min_percent: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, block = None, None
-        for batch in batches:
-            links = []
-            for cell, asks, component, doc_id, prefixes, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if cell != current:
-                    current, block = cell, _Block(min_percent)
-                row, signature = [doc_id, packed, None], np.frombuffer(prefixes, np.uint16)
-                if asks:
-                    links += block.ask(row, component, signature)
-                else:
-                    block.hold(row, component, signature)
-            left, right = list(zip(*links)) or [()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+def _kinds(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(KINDS)).astype(np.int64)
 
-    return find
+
+def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents the shingles of each kind occur."""
+    totals = np.zeros(KINDS, np.int64)
+    for batch in batches:
+        for shingles in _unpacked_sets(batch.column(0)):
+            totals += np.bincount(_kinds(shingles), minlength=KINDS)
+    used = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["kind", "n"])
 
 
-def crowded_links(rows: DataFrame, reached: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Links between components ``reached`` so far, in regions with more rows than a neighbourhood spans.
+def _rarest(counts: bytes, min_percent: int):
+    """A document's rarest shingles: as many as must hold one that it shares with any similar document.
 
-    Each row of such a region lies in one block. Rows outside the region's largest component visit every block,
-    so a group of very many near copies costs no more than its size.
+    Two sets that are similar enough have so much in common that, in any fixed order of all shingles, the first few of each
+    have one in common. For the smaller of the two sets fewer are enough; these are marked ``few``.
     """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.frombuffer(zstandard.ZstdDecompressor().decompress(counts), np.int64)
+        for batch in batches:
+            first, few, sizes, many = [np.empty(0, np.uint64)], [np.empty(0, bool)], [], []
+            for shingles in _unpacked_sets(batch.column(2)):
+                size = len(shingles)
+                sizes.append(size)
+                many.append(size + 1 - -(-min_percent * size // 100))
+                first.append(shingles[np.lexsort((shingles, times[_kinds(shingles)]))[:many[-1]]])
+                few.append(np.arange(many[-1]) < size + 1 - -(-2 * min_percent * size // (100 + min_percent)))
+            row = np.repeat(np.arange(len(many)), many)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(few)),
+                 pa.array(np.array(sizes, np.int64)[row]), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))],
+                ["shingle", "few", "size", "doc_id", "component"])
+
+    return rarest
+
+
+def _likely_pairs(min_percent: int):
+    """Pairs with enough equal hashes."""
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least_equal = _Comparison(min_percent).least_equal
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, ORDERS * DEPTH) for i in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((one == two).sum(axis=1) >= least_equal))
+
+    return likely
+
+
+def _linked_pairs(min_percent: int):
+    """Pairs whose full sets are similar."""
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        comparison, last = _Comparison(min_percent), [None, b"", None]
+        for batch in batches:
+            found = []
+            for a, b, packed_a, packed_b in zip(*(c.to_pylist() for c in batch.columns)):
+                last = last if last[0] == a else [a, packed_a, None]
+                found.append(comparison.linked(last, [b, packed_b, None]))
+            yield batch.select([0, 1]).filter(pa.array(found, pa.bool_()))
+
+    return linked
+
+
+def crowded_documents(rows: DataFrame, reached: DataFrame) -> DataFrame:
+    """doc_id and component ``reached`` so far, for the documents of regions that are larger than a neighbourhood and still apart."""
     prefix = F.substring("prefixes", F.col("number") * (2 * DEPTH) + 1, F.lit(2 * SHARED))
-    members = (
+    members = stored(
         rows.select("doc_id", "prefixes").join(reached, F.col("doc_id") == F.col("id"), "left")
         .select("doc_id", "prefixes", F.coalesce("component", "doc_id").alias("component"),
                 F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("number"))
-        .select("doc_id", "component", F.concat(F.hex("number"), F.lit(":"), F.hex(prefix)).alias("region"))
-    )
-    crowds = stored(
-        members.groupBy("region", "component").count().groupBy("region")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-        .where((F.col("size") > REACH) & (F.col("largest.count") < F.col("size")))
-        .select("region", F.col("largest.component").alias("largest"), F.ceil(F.col("size") / BLOCK).alias("blocks")),
-        "crowded-regions")
-    members = members.join(crowds, "region")
-    held = members.select("doc_id", "component", "region", F.expr("pmod(xxhash64(doc_id), blocks)").alias("block"),
-                          F.lit(False).alias("asks"))
-    asking = members.where("component != largest").select(
-        "doc_id", "component", "region", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.lit(True).alias("asks"))
-    cell = F.concat_ws("/", "region", "block").alias("cell")
-    return (held.unionAll(asking).join(rows, "doc_id").select(cell, "asks", "component", "doc_id", "prefixes", "packed")
-            .repartition("cell").sortWithinPartitions("cell", "asks")
-            .transform(map_texts, _block_links(min_percent), "a long, b long"))
+        .select("doc_id", "component", F.xxhash64("number", prefix).alias("region")), "regions")
+    apart = members.groupBy("region").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most"))
+    return members.join(apart.where((F.col("size") > REACH) & (F.col("least") < F.col("most"))), "region", "left_semi").select(
+        "doc_id", "component").distinct()
+
+
+def crowded_pairs(rows: DataFrame, reached: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Pairs of documents that may link components ``reached`` so far, among the documents of crowded regions.
+
+    Documents meet where they share one of their rarest shingles. What makes a region crowded, such as a common passage,
+    is frequent and so brings no documents together that differ in the rest.
+    """
+    crowded = stored(crowded_documents(rows, reached).join(rows.select("doc_id", "packed"), "doc_id"), "crowded-documents")
+    counted = (crowded.select("packed").transform(map_texts, _count_kinds, "kind long, n long").groupBy("kind")
+               .agg(F.sum("n").alias("n")).toArrow())      # at most KINDS rows
+    counts = np.zeros(KINDS, np.int64)
+    counts[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
+    counts = zstandard.ZstdCompressor(level=1).compress(counts.tobytes())
+
+    entries = stored(crowded.select("doc_id", "component", "packed").transform(
+        map_texts, _rarest(counts, min_percent), "shingle long, few boolean, size long, doc_id long, component long"), "rarest-shingles")
+    groups = (entries.groupBy("shingle", "component").count().groupBy("shingle")
+              .agg(F.count("*").alias("components"), F.max(F.struct("count", "component")).alias("largest"))
+              .where("components > 1").select("shingle", F.col("largest.component").alias("largest")))
+    one, two = entries.join(groups, "shingle").where("component != largest").alias("one"), entries.alias("two")
+    smaller = F.struct("one.size", "one.doc_id") < F.struct("two.size", "two.doc_id")
+    pairs = one.join(two, "shingle").where(
+        (F.col("one.component") != F.col("two.component")) & F.when(smaller, F.col("one.few")).otherwise(F.col("two.few"))
+        & (100 * F.least("one.size", "two.size") >= min_percent * F.greatest("one.size", "two.size")))
+    return pairs.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")).distinct()
+
+
+def crowded_links(rows: DataFrame, reached: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """All links between components ``reached`` so far, among the documents of crowded regions."""
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(rows.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+
+    likely = with_both(crowded_pairs(rows, reached, min_percent), "prefixes").transform(map_texts, _likely_pairs(min_percent), "a long, b long")
+    return with_both(likely, "packed").transform(map_texts, _linked_pairs(min_percent), "a long, b long")
 
 
 def components_of(rows: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:

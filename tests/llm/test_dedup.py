@@ -95,9 +95,8 @@ def test_near_duplicates(spark, monkeypatch, reach):
 
 
 def test_links_of_crowded_regions_join_all_components(spark, monkeypatch):
-    """Without any neighbour links, comparing blocks alone must find every component."""
+    """Without any neighbour links, the join by rare shingles alone must find every component."""
     monkeypatch.setattr(near_dup, "REACH", 1)
-    monkeypatch.setattr(near_dup, "BLOCK", 4)
     rnd = random.Random(1)
     docs = []
     for group in range(3):
@@ -115,6 +114,20 @@ def test_links_of_crowded_regions_join_all_components(spark, monkeypatch):
     assert {r.id: r.component for r in found} == {g * 100 + i: g * 100 for g in range(3) for i in range(12)}
 
 
+def test_similar_documents_below_the_limit_do_not_meet(spark, monkeypatch):
+    """Documents that share nine tenths of a template, and no more, give no pair to look at."""
+    monkeypatch.setattr(near_dup, "REACH", 1)
+    template = words(random.Random(2), 204).split(" ")
+    own = [template[:180] + [f"own{i}x{k}" for k in range(24)] for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(own)], DDL)
+    sets = docs.transform(near_dup.map_texts, near_dup._sets, near_dup.SETS)
+    rows = near_dup.with_neighbours(sets, docs)
+    assert rows.count() == 60
+    none = spark.createDataFrame([], "id long, component long")
+    pairs = near_dup.crowded_pairs(rows, none, 85)
+    assert pairs.isEmpty() and not near_dup.crowded_pairs(rows, none, 75).isEmpty()
+
+
 def test_crowded_regions_of_every_order_are_compared(spark, monkeypatch):
     """Two near copies that share a short prefix only in one of the last orders are linked."""
     monkeypatch.setattr(near_dup, "REACH", 1)
