@@ -155,7 +155,7 @@ def test_language_model(spark):
     docs = [(i, " ".join(rnd.choice(kinds[i % 2]) for _ in range(40)), i % 5 == 0) for i in range(300)]
     docs += [(900, None, True), (901, "Aung never-seen", True)]
     rows = {r.doc_id: r for r in language_model.score_texts(
-        spark.createDataFrame(docs, DDL + ", held_out boolean")).collect()}
+        spark.createDataFrame(docs, DDL + ", held_out boolean").withColumn("lang", F.lit(None).cast("string"))).collect()}
     counts = Counter(w for _, t, held in docs if not held for w in [*t.split(), None])
     n = counts.total()
     for doc_id, text, _ in docs:
@@ -179,10 +179,10 @@ def test_toxicity_of_unseen_forms(spark):
 
     docs = [(i, text(i % 8 == 0), i % 4 == 1 or i % 16 == 8) for i in range(800)] + [(900, None, True), (901, "", False)]
     labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(800)] + [(901, None)], "doc_id long, toxic int")
-    rows = toxicity.score_toxicity(spark.createDataFrame(docs, DDL + ", held_out boolean"), labels).collect()
+    rows = toxicity.score_toxicity(spark.createDataFrame(docs, DDL + ", held_out boolean").withColumn("lang", F.lit(None).cast("string")), labels).collect()
     held = [r for r in rows if r.held_out and r.doc_id < 900]
     assert all(r.predicted == (r.doc_id % 8 == 0) for r in held) and len(rows) == 802
-    assert toxicity.score_toxicity(spark.createDataFrame([], DDL + ", held_out boolean"), labels).count() == 0
+    assert toxicity.score_toxicity(spark.createDataFrame([], DDL + ", held_out boolean, lang string"), labels).count() == 0
 
 
 def test_toxicity_of_words_with_few_examples(spark):
@@ -195,15 +195,16 @@ def test_toxicity_of_words_with_few_examples(spark):
     docs = [(i, text("one", "zorgle" if i % 8 == 0 else ""), False) for i in range(800)]
     docs += [(1000 + i, text("two", "blarfus" if i < 6 else ""), i % 2 == 1) for i in range(60)]
     labels = spark.createDataFrame([(i, int("zorgle" in t or "blarfus" in t)) for i, t, _ in docs], "doc_id long, toxic int")
-    rows = toxicity.score_toxicity(spark.createDataFrame(docs, DDL + ", held_out boolean"), labels)
+    rows = toxicity.score_toxicity(spark.createDataFrame(docs, DDL + ", held_out boolean").withColumn("lang", F.lit(None).cast("string")), labels)
     scores = {r.doc_id: r.score for r in rows.where("held_out").collect()}
     toxic = {1001, 1003, 1005}
     assert min(scores[i] for i in toxic) > max(s for i, s in scores.items() if i not in toxic)
 
 
-@pytest.mark.parametrize("common", [0, 10, 512])
-def test_nearest_examples_equal_a_full_search(monkeypatch, common):
-    monkeypatch.setattr(toxicity, "COMMON", common)
+@pytest.mark.parametrize("block,opened", [(4, 1), (64, 2), (1000, 1)])
+def test_nearest_examples_equal_a_full_search(monkeypatch, block, opened):
+    monkeypatch.setattr(toxicity, "BLOCK", block)
+    monkeypatch.setattr(toxicity, "OPENED", opened)
     generator = np.random.default_rng(0)
     vectors = []
     for i in range(500):
@@ -213,14 +214,27 @@ def test_nearest_examples_equal_a_full_search(monkeypatch, common):
     index = toxicity.ExampleIndex(vectors, np.zeros(500, int), np.arange(500), 40)
     dense = np.zeros((500, 40))
     for i, features, weights in vectors:
-        dense[i, features] = weights
-    nearest = index.nearest([vector for _, *vector in vectors[:60]])
-    for (_, features, weights), (at, found) in zip(vectors[:60], nearest, strict=True):
-        cosines = (dense[:, features] @ weights).round(9)
+        dense[i, features] = weights.astype(np.float32)
+    for _, features, weights in vectors[:60]:
+        at, found = index.nearest(features, weights)
+        cosines = (dense[:, features] @ weights).round(6)
         best = np.lexsort((np.arange(500), -cosines))[:15]
         assert index.ids[at].tolist() == best[cosines[best] > 0].tolist() and np.allclose(found, cosines[best][:len(found)])
 
 
+def test_votes_become_rates_that_never_fall():
+    votes, toxic = np.array([0.1, 0.1, 0.2, 0.3, 0.4, 0.5]), np.array([0, 0, 1, 0, 1, 1])
+    at, rates = toxicity.rising_rates(votes, toxic, 0.5)
+    assert at.tolist() == [0.1, 0.1, 0.2, 0.3, 0.4, 0.5] and np.allclose(rates, [1 / 6, 1 / 6, 0.5, 0.5, 2.5 / 3, 2.5 / 3])
+
+
+def test_examples_are_shared_out_among_languages(spark):
+    rows = [(i, "many" if i % 20 else None if i % 3 else "few") for i in range(6000)]
+    chosen = toxicity.choose_examples(spark.createDataFrame(rows, "doc_id long, lang string"), 1000)
+    ids = {r.doc_id for r in chosen.collect()}
+    assert {i for i in range(0, 6000, 20)} <= ids and 900 < len(ids) < 1100
+
+
 def test_pipeline(spark, data_dir, monkeypatch):
     """Every piece of a document is packed once for each time that the document was drawn."""
     import corpus_pipeline
