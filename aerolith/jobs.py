@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators import catch_up, compaction, costs, ingest, json_tables, quality, sketches
-from aerolith.plans import pipeline, reports
+from aerolith.plans import changes, pipeline, reports
 from aerolith.plans.bronze import stage_weather, write_bronze
 from aerolith.plans.chain import example_model, run_model
 from aerolith.plans.lake import Lake
@@ -338,6 +338,20 @@ def request_plan(spark, folder, start_date: date = date(2025, 12, 1), end_date:
     return ingest.request_plan(_places(spark, folder), start_date, end_date, endpoints)
 
 
+def refresh_changed_days(spark, folder, since: datetime = datetime(2025, 12, 15), run_id=DEFAULT_RUN_ID, run_time=DEFAULT_RUN_TIME,
+                         lake_root: str | None = None) -> DataFrame:
+    """Add the rows ingested from ``since`` on to all layers and return the report of the place-days they touch.
+
+    Without ``lake_root``, the layers of the rows before ``since`` are built first, in a new lake.
+    """
+    weather, air = _raw(spark, folder)
+    lake = changes.DailyLake(spark, default_lake(spark, lake_root).root)
+    if not lake.exists("ml", "rain_prediction"):
+        before = F.col("ingested_at").cast("timestamp_ntz") < F.lit(since).cast("timestamp_ntz")
+        pipeline.refresh_all_layers(spark, weather.where(before), air.where(before), lake, f"before-{run_id}", run_time)
+    return changes.refresh_changed_days(weather, air, lake, since, run_id, run_time)
+
+
 def resume_ingestion(spark, folder, as_of: date = date(2026, 1, 10), start: date | None = None) -> DataFrame:
     """Window still to fetch per endpoint and place, from saved history up to ``as_of`` - 1."""
     weather, air = _raw(spark, folder)

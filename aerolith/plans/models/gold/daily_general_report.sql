@@ -11,8 +11,8 @@ WITH readings AS (
     SELECT
         weather_id,
         -- the key `<location>-<dt>` fixes place and day: grouping by the key alone lets the
-        -- join reuse this aggregate's partitioning, and the place is read back from the key
-        max(to_date(recorded_at)) AS recorded_day,
+        -- join reuse this aggregate's partitioning, and the place is what the key has before `-<dt>`
+        max(recorded_at) AS recorded_at,
         count(*) AS n,
         sum(clouds) AS s_clouds, count(clouds) AS c_clouds,
         sum(temperature_feels_like) AS s_feels, count(temperature_feels_like) AS c_feels,
@@ -47,7 +47,9 @@ pollution AS (
 ),
 pairs AS (
     SELECT
-        left(r.weather_id, length(r.weather_id) - length(substring_index(r.weather_id, '-', -1)) - 1) AS location,
+        left(r.weather_id, length(r.weather_id) - 1 - length(CAST(
+            timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', r.recorded_at) AS STRING))) AS location,
+        to_date(r.recorded_at) AS recorded_day,
         r.*,
         coalesce(p.m, 1) AS w_weight,
         p.*
