@@ -396,7 +396,7 @@ def ingest_api_history(spark, folder, source: str = "SkyData", run_start: dateti
     Stores them in each of ``destinations`` (default: the raw history of a new lake).
     """
     recs = ingest.raw_records(_pages(spark, folder), _geocoded(spark, folder),
-                              source=source, run_start=run_start)
+                              source=source, run_start=run_start).checkpoint()    # bodies are parsed once
     ingest.write_raw(recs, destinations or [f"{default_lake(spark, None).root}/raw/history"])
     return recs.drop("record")
 
@@ -438,40 +438,19 @@ def api_records_outside_window(spark, folder) -> DataFrame:
     return ingest.records_outside_window(_pages(spark, folder))
 
 
-def _api_frames(spark, folder):
-    recs = api.records(_pages(spark, folder), keep=("request_id", "endpoint"))
-    # bodies are parsed once: shape inference and every table read the checkpointed records
-    recs = recs.withColumn("pos", F.col("pos").cast("int")).checkpoint(eager=True)
-    key = F.concat(F.col("request_id").cast("string"), F.lit("-"), api.record_dt("rec").cast("string"))
-    out = []
-    for endpoint, shape in sorted(json_tables.merged_shapes(recs).items()):
-        out += json_tables.frames(recs.where(F.col("endpoint") == endpoint), endpoint, shape, key)
-    return out
-
-
 def discover_schema(spark, folder) -> DataFrame:
     """Every table and column flattening the recorded records would produce, with fill counts."""
-    parts = [c for c in (json_tables.column_counts(f) for f in _api_frames(spark, folder)) if c is not None]
-    return _union(parts)
+    return json_tables.discovered_columns(_pages(spark, folder))
 
 
 def api_child_rows(spark, folder) -> DataFrame:
     """One row per element of every array in recorded records, linked to its parent."""
-    return _union([json_tables.child_rows(f) for f in _api_frames(spark, folder) if f.table != f.endpoint])
+    return json_tables.child_rows(_pages(spark, folder))
 
 
 def flatten_api_records(spark, folder) -> DataFrame:
-    """All-text root table per endpoint (unioned, with ``endpoint``), a column per leaf."""
-    roots = [json_tables.text_table(f, ("request_id", "pos")) for f in _api_frames(spark, folder)
-             if f.table == f.endpoint]
-    return _union(roots, allow_missing=True)
-
-
-def _union(parts: list[DataFrame], allow_missing: bool = False) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=allow_missing)
-    return out
+    """All-text root table of both endpoints, a column per leaf."""
+    return json_tables.root_table(_pages(spark, folder))
 
 
 # --- tables of a layer --------------------------------------------------------------------

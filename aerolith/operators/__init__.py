@@ -1,7 +1,7 @@
 """Distributed jobs over raw history, API responses, places and costs.
 
 - ``normalize``    nested records to linked text tables (schema walk, explode per array)
-- ``json_tables``  the same for drifting JSON held as VARIANT
+- ``json_tables``  the same for drifting JSON text, in one pass
 - ``quality``      repeats, latest copies, completeness, gaps, lateness, runs, quarantine
 - ``ingest``       request plans, resume windows, latest records, raw writes, page coverage
 - ``fetch``        calling a history API from executors with retries and continuation

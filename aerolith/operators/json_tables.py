@@ -1,258 +1,167 @@
-"""Normalise drifting JSON records (held as VARIANT) into linked all-text tables.
+"""Normalise drifting JSON records into linked all-text tables, in one pass over the response bodies.
 
-The merged shape of all records is inferred in one aggregation (``schema_of_variant_agg``,
-which merges per-task partial shapes), and that *shape* - never the rows - is walked on
-the driver to plan one projection per table:
+Tables follow from the records themselves, so a key may be an object in one record and text in another:
 
-- an object's keys recurse, adding the key to the column path (joined by ``__``);
-- an array of objects becomes the child table ``<parent table>__<key path>``; an array of
-  scalars a child table with one column ``value``; arrays inside array elements become
-  grandchild tables;
-- anything else is a leaf, JSON ``null`` included; an empty object gives no column. A
-  path that is an object in some records and ``null`` in others is both: its leaves, and
-  a leaf of its own (filled only by the nulls' absence, i.e. never).
+- an object's keys recurse, adding the key to the column path (joined by ``__``); an empty object gives no column;
+- an array becomes the child table ``<parent table>__<key path>``, also within other arrays. Elements that are objects fill columns,
+  others the column ``value``;
+- anything else is a leaf, JSON ``null`` included. Numbers keep the text that the response has: ``1.50`` and ``1e3`` stay as they are.
 
-Child rows link to their parent by ``parent_id``: the record key for first-level arrays,
+Child rows link to their parent by ``parent_id``: the record key ``<request_id>-<dt>`` for first-level arrays,
 and ``<parent element's parent_id>-<its pos>`` below that.
+
+Each body is parsed in Python, as Spark's own JSON types drop how a number was written.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.sources.api import json_path, variant_kind
-
 SEPARATOR = "__"
+TOGETHER = 10_000       # rows sent back to Spark at once
+
+
+class _Number(str):
+    """A number as it was written."""
+
+
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_not_json)
 
 
-# --- the shape of merged JSON -------------------------------------------------------------
-
-@dataclass
-class Obj:
-    fields: list[tuple[str, object]]
-
-
-@dataclass
-class Arr:
-    element: object
-
-
-@dataclass
-class Scalar:
-    name: str
-
-
-def parse_shape(text: str):
-    """Read the type text produced by ``schema_of_variant(_agg)``."""
-    shape, end = _read(text, 0)
-    if end != len(text):
-        raise ValueError(f"unexpected text after position {end}: {text[end:end + 20]!r}")
-    return shape
-
-
-def _read(s: str, i: int):
-    if s.startswith("OBJECT<", i):
-        i += len("OBJECT<")
-        fields = []
-        if s[i] == ">":
-            return Obj(fields), i + 1
-        while True:
-            key, i = _read_key(s, i)
-            if not s.startswith(": ", i):
-                raise ValueError(f"expected ': ' at {i} in {s!r}")
-            sub, i = _read(s, i + 2)
-            fields.append((key, sub))
-            if s.startswith(", ", i):
-                i += 2
-                continue
-            if s[i] == ">":
-                return Obj(fields), i + 1
-            raise ValueError(f"expected ',' or '>' at {i} in {s!r}")
-    if s.startswith("ARRAY<", i):
-        sub, i = _read(s, i + len("ARRAY<"))
-        if s[i] != ">":
-            raise ValueError(f"expected '>' at {i} in {s!r}")
-        return Arr(sub), i + 1
-    j = i
-    while j < len(s) and (s[j].isalnum() or s[j] == "_"):
-        j += 1
-    if j < len(s) and s[j] == "(":
-        j = s.index(")", j) + 1
-    if j == i:
-        raise ValueError(f"expected a type name at {i} in {s!r}")
-    return Scalar(s[i:j]), j
-
-
-def _read_key(s: str, i: int) -> tuple[str, int]:
-    if s[i] == "`":
-        out = []
-        i += 1
-        while True:
-            if s[i] == "`":
-                if s.startswith("``", i):
-                    out.append("`")
-                    i += 2
-                    continue
-                return "".join(out), i + 1
-            out.append(s[i])
-            i += 1
-    j = s.index(": ", i)
-    return s[i:j], j
-
-
-# --- planning tables from a shape ---------------------------------------------------------
-
-@dataclass
-class TablePlan:
-    name: str
-    leaves: list[tuple[tuple[str, ...], bool]]  # (key path, also a JSON-null leaf of an object/array)
-    nullable_containers: list[tuple[str, ...]]  # object/array paths that may be JSON null
-    arrays: list[tuple[tuple[str, ...], object]]  # (key path, element shape)
-    scalar_elements: bool = False
-
-
-def plan_table(name: str, shape, scalar_elements: bool = False) -> TablePlan:
-    plan = TablePlan(name, [], [], [], scalar_elements)
-    if scalar_elements:
-        plan.leaves.append(((), False))
-        return plan
-    _walk(shape, (), plan)
-    return plan
-
-
-def _walk(shape, prefix: tuple[str, ...], plan: TablePlan) -> None:
-    if isinstance(shape, Obj):
-        if prefix:
-            plan.nullable_containers.append(prefix)
-        for key, sub in shape.fields:
-            _walk(sub, prefix + (key,), plan)
-    elif isinstance(shape, Arr):
-        plan.nullable_containers.append(prefix)
-        plan.arrays.append((prefix, shape.element))
-    else:
-        plan.leaves.append((prefix, False))
-
-
-def child_tables(parent: str, plan: TablePlan):
-    """(child table name, key path in parent, element shape, scalar elements?) of a table's arrays."""
-    for path, element in plan.arrays:
-        yield f"{parent}{SEPARATOR}{SEPARATOR.join(path)}", path, element, not isinstance(element, (Obj, Arr))
-
-
-# --- building the tables ------------------------------------------------------------------
-
-def _at(node: Column, path: tuple[str, ...]) -> Column:
-    return F.try_variant_get(node, json_path(path), "variant") if path else node
-
-
-def leaf_text(v: Column) -> Column:
-    """All-text rendering: strings as themselves, numbers and booleans as JSON text, null as NULL."""
-    kind = variant_kind(v)
-    return (
-        F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(kind.isin("OBJECT", "ARRAY"), F.lit(None).cast("string"))
-        .otherwise(F.to_json(v))
-    )
-
-
-def _filled(v: Column) -> Column:
-    return v.isNotNull() & (variant_kind(v) != "VOID")
-
-
-@dataclass
-class Frame:
-    """Rows of one table: ``node`` is the row's JSON, ``key`` what its children use as parent_id."""
+class Row(NamedTuple):
+    """A row of a table: a record, or an element of an array."""
 
     table: str
-    endpoint: str
-    plan: TablePlan
-    df: DataFrame  # columns: endpoint, parent_id, pos, node, key (+ record ids)
-
-
-def frames(records: DataFrame, endpoint: str, shape, record_key: Column,
-           ids: tuple[str, ...] = ("request_id", "pos")) -> list[Frame]:
-    """Every table's rows for one endpoint, from its records and their merged shape."""
-    root_plan = plan_table(endpoint, shape)
-    root = records.select(
-        F.lit(endpoint).alias("endpoint"), *ids, F.lit(None).cast("string").alias("parent_id"),
-        F.col("rec").alias("node"), record_key.alias("key"),
-    )
-    out = [Frame(endpoint, endpoint, root_plan, root)]
-    todo = [out[0]]
-    while todo:
-        parent = todo.pop()
-        for name, path, element, scalar in child_tables(parent.table, parent.plan):
-            elements = parent.df.select(
-                "endpoint", *ids, F.col("key").alias("parent_id"),
-                F.posexplode(F.try_variant_get(_at(F.col("node"), path), "$", "array<variant>")).alias("epos", "node"),
-            ).select(
-                "endpoint", *ids, "parent_id", "node",
-                F.concat(F.col("parent_id"), F.lit("-"), F.col("epos").cast("string")).alias("key"),
-                F.col("epos").cast("int").alias("element_pos"),
-            )
-            child = Frame(name, endpoint, plan_table(name, element, scalar), elements)
-            out.append(child)
-            todo.append(child)
-    return out
-
-
-def column_name(path: tuple[str, ...], scalar_elements: bool) -> str:
-    return "value" if scalar_elements else SEPARATOR.join(path)
-
-
-def column_counts(frame: Frame) -> DataFrame:
-    """(endpoint, table_name, column_name, filled) for one table, in one aggregation."""
-    exprs, names = [], []
-    for path, _ in frame.plan.leaves:
-        names.append(column_name(path, frame.plan.scalar_elements))
-        exprs.append(F.count_if(_filled(_at(F.col("node"), path))))
-    nullable = []
-    for path in frame.plan.nullable_containers:
-        nullable.append(SEPARATOR.join(path))
-        exprs.append(F.count_if(variant_kind(_at(F.col("node"), path)) == "VOID"))
-    if not exprs:
-        return None
-    row = frame.df.agg(*[e.alias(f"c{i}") for i, e in enumerate(exprs)])
-    entries = [F.struct(F.lit(n).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("filled"),
-                        F.lit(True).alias("seen")) for i, n in enumerate(names)]
-    # an object or array path that was JSON null somewhere is also a leaf, never filled
-    entries += [F.struct(F.lit(n).alias("column_name"), F.lit(0).cast("bigint").alias("filled"),
-                         (F.col(f"c{len(names) + i}") > 0).alias("seen")) for i, n in enumerate(nullable)]
-    return row.select(F.explode(F.array(*entries)).alias("e")).where("e.seen").select(
-        F.lit(frame.endpoint).alias("endpoint"), F.lit(frame.table).alias("table_name"),
-        "e.column_name", "e.filled",
-    )
-
-
-def child_rows(frame: Frame) -> DataFrame:
-    """(endpoint, table_name, parent_id, pos, value) of one child table."""
-    node = F.col("node")
-    value = F.when(variant_kind(node).isin("OBJECT", "ARRAY"), F.lit(None).cast("string")).otherwise(leaf_text(node))
-    return frame.df.select("endpoint", F.lit(frame.table).alias("table_name"), "parent_id",
-                           F.col("element_pos").alias("pos"), value.alias("value"))
-
-
-def text_table(frame: Frame, ids: tuple[str, ...]) -> DataFrame:
-    """The table itself, every leaf as text."""
-    cols = []
-    seen = set()
-    for path, _ in frame.plan.leaves:
-        n = column_name(path, frame.plan.scalar_elements)
-        seen.add(n.lower())
-        cols.append(leaf_text(_at(F.col("node"), path)).alias(n))
-    for path in frame.plan.nullable_containers:
-        n = SEPARATOR.join(path)
-        if n.lower() not in seen:
-            cols.append(F.lit(None).cast("string").alias(n))
-    link = [] if frame.table == frame.endpoint else ["parent_id"]
-    return frame.df.select("endpoint", *ids, *link, *cols)
-
-
-def merged_shapes(records: DataFrame) -> dict[str, object]:
-    """Merged JSON shape of the records of each endpoint (one small row per endpoint)."""
-    rows = records.groupBy("endpoint").agg(F.schema_of_variant_agg("rec").alias("shape")).collect()
-    return {r["endpoint"]: parse_shape(r["shape"]) for r in rows}
+    parent_id: str | None
+    pos: int | None             # None for records
+    columns: dict[str, str | None]
+    is_value: bool              # neither an object nor an array
+
+
+def table_rows(record: object, table: str, key: str | None) -> Iterator[Row]:
+    """The record's own row and those of all arrays in it."""
+    rows = [(table, None, None, key, record)]
+    while rows:
+        name, parent_id, pos, key, node = rows.pop()
+        columns: dict[str, str | None] = {}
+        values = [((), node)]
+        while values:
+            path, value = values.pop()
+            if isinstance(value, dict):
+                values += [((*path, k), v) for k, v in value.items()]
+            elif isinstance(value, list):
+                child = name + SEPARATOR + SEPARATOR.join(path)
+                rows += [(child, key, i, key and f"{key}-{i}", element) for i, element in enumerate(value)]
+            else:
+                text = value if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+                column = SEPARATOR.join(path) if path else "value"
+                columns[column] = columns.get(column) if text is None else text     # two paths may give one name
+        yield Row(name, parent_id, pos, columns, not isinstance(node, (dict, list)))
+
+
+def page_records(body: str) -> list:
+    """The elements of ``list`` of a usable body; none if it is not a JSON object with such an array."""
+    try:
+        page = _DECODER.decode(body)
+    except (ValueError, RecursionError):
+        return []
+    records = page.get("list") if isinstance(page, dict) else None
+    return records if isinstance(records, list) else []
+
+
+def record_key(request_id: int, record: object) -> str | None:
+    """``<request_id>-<dt>``, or None without a whole number ``dt``."""
+    dt = record.get("dt") if isinstance(record, dict) else None
+    return f"{request_id}-{int(dt)}" if isinstance(dt, _Number) and dt.lstrip("-").isdigit() else None
+
+
+def _each_record(pages: DataFrame, read: Callable[[int, str, int, object], Iterator[tuple]], schema: str) -> DataFrame:
+    """Rows that ``read`` makes of request_id, endpoint, position and record."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for request_id, endpoint, body in zip(*batch.columns):
+                request_id, endpoint = request_id.as_py(), endpoint.as_py()
+                for pos, record in enumerate(page_records(body.as_py() or "")):
+                    yield from read(request_id, endpoint, pos, record)
+
+    return _from_rows(pages.where("http_status = 200").select("request_id", "endpoint", "body"), rows, schema)
+
+
+def _from_rows(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    empty = df.sparkSession.createDataFrame([], schema)
+    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
+    fields = [(name, types[kind]) for name, kind in empty.dtypes]
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch() -> pa.RecordBatch:
+            columns = list(zip(*waiting)) or [()] * len(fields)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
+
+        waiting = []
+        for row in rows(found):
+            waiting.append([v.encode("utf-8", "replace").decode() if isinstance(v, str) else v for v in row])
+            if len(waiting) == TOGETHER:
+                yield batch()
+                waiting = []
+        yield batch()
+
+    return df.mapInArrow(batches, empty.schema)
+
+
+def discovered_columns(pages: DataFrame) -> DataFrame:
+    """endpoint, table_name, column_name and in how many of the table's rows the column is filled."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        filled: Counter = Counter()
+        for batch in batches:
+            for endpoint, body in zip(*batch.columns):
+                endpoint = endpoint.as_py()
+                for record in page_records(body.as_py() or ""):
+                    for row in table_rows(record, endpoint, None):
+                        for column, text in row.columns.items():
+                            filled[endpoint, row.table, column] += text is not None
+        yield from ((*column, n) for column, n in filled.items())
+
+    usable = pages.where("http_status = 200").select("endpoint", "body")
+    counted = _from_rows(usable, count, "endpoint string, table_name string, column_name string, filled bigint")
+    return counted.groupBy("endpoint", "table_name", "column_name").agg(F.sum("filled").alias("filled"))
+
+
+def child_rows(pages: DataFrame) -> DataFrame:
+    """endpoint, table_name, parent_id, pos and value of every element of every array."""
+    def read(request_id, endpoint, pos, record):
+        for row in table_rows(record, endpoint, record_key(request_id, record)):
+            if row.pos is not None:
+                yield endpoint, row.table, row.parent_id, row.pos, row.columns["value"] if row.is_value else None
+
+    return _each_record(pages, read, "endpoint string, table_name string, parent_id string, pos int, value string")
+
+
+def root_table(pages: DataFrame) -> DataFrame:
+    """The records themselves: endpoint, request_id, pos, and a text column for each leaf that any record has.
+
+    Names that differ only in case are one column, as Spark takes them for the same.
+    """
+    found = discovered_columns(pages).where("table_name = endpoint").select("column_name").distinct().collect()    # names only
+    names = list({r.column_name.lower(): r.column_name for r in sorted(found)}.values())
+    places = {name.lower(): i for i, name in enumerate(names)}
+
+    def read(request_id, endpoint, pos, record):
+        values = [None] * len(names)
+        for column, text in next(table_rows(record, endpoint, None)).columns.items():
+            place = places[column.lower()]
+            values[place] = values[place] if text is None else text
+        yield endpoint, request_id, pos, *values
+
+    quoted = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    return _each_record(pages, read, "endpoint string, request_id bigint, pos int" + (quoted and ", " + quoted))

@@ -104,14 +104,14 @@ def _per_run(weather: DataFrame) -> DataFrame:
     return by_run.groupBy("location", "dt").agg(F.max("v").alias("v"), runs.alias("runs"))
 
 
-def upsert_current_readings(spark, weather: DataFrame, root: str, buckets: int = 64) -> DataFrame:
+def upsert_current_readings(spark, weather: DataFrame, root: str, buckets: int = 1) -> DataFrame:
     """Upsert the current reading of every (place, second) in ``weather`` into a stored table.
 
     A stored version gives way only to one that wins against it, so an older run that arrives late changes
     nothing but ``copies``. Copies are kept per ingestion run: a run given again replaces its own count, and
-    the same input twice leaves the table unchanged. The table is partitioned by UTC day and place bucket;
-    only the slices present in the input are rewritten. They are checkpointed first, so no job reads the files
-    it replaces.
+    the same input twice leaves the table unchanged. The table is partitioned by UTC day and place bucket
+    (more ``buckets`` suit days of many gigabytes); only the slices present in the input are rewritten. They are
+    checkpointed first, so no job reads the files it replaces.
     """
     from aerolith.plans.lake import list_entries
     from aerolith.streaming.store import DayPartitionedStore, bucket_of

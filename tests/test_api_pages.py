@@ -87,27 +87,29 @@ def test_latest_copy_wins(spark, pages):
 
 
 def test_json_tables_discover_every_array(pages):
-    recs = api.records(pages, keep=("request_id", "endpoint"))
-    shapes = json_tables.merged_shapes(recs)
-    key = F.concat(F.col("request_id").cast("string"), F.lit("-"), api.record_dt("rec").cast("string"))
-    frames = json_tables.frames(recs.where("endpoint = 'weather'"), "weather", shapes["weather"], key)
-    names = sorted(f.table for f in frames)
-    assert names == ["weather", "weather__alerts", "weather__alerts__areas", "weather__alerts__tags",
-                     "weather__weather"]
-    by_name = {f.table: f for f in frames}
-    tags = sorted((r.parent_id, r.pos, r.value) for r in json_tables.child_rows(by_name["weather__alerts__tags"])
-                  .collect())
-    assert tags == [(f"2-{DAY + 7200}-0", 0, "wind"), (f"2-{DAY + 7200}-0", 1, "rain")]
-    counts = {(r.table_name, r.column_name): r.filled
-              for r in json_tables.column_counts(by_name["weather"]).collect()}
-    assert counts[("weather", "main__humidity")] == 3
-    assert counts[("weather", "rain__1h")] == 1
-    air = json_tables.frames(recs.where("endpoint = 'air_pollution'"), "air_pollution", shapes["air_pollution"], key)
-    air_counts = {r.column_name: r.filled for r in json_tables.column_counts(air[0]).collect()}
-    assert air_counts["components__co"] == 1 and "components" not in air_counts
-
-
-def test_shape_reader_handles_quoted_keys():
-    shape = json_tables.parse_shape("OBJECT<`1h`: DECIMAL(2,1), `a b`: VARIANT, c: OBJECT<>, "
-                                    "m: ARRAY<ARRAY<BIGINT>>, q: ARRAY<OBJECT<t: ARRAY<STRING>>>>")
-    assert [k for k, _ in shape.fields] == ["1h", "a b", "c", "m", "q"]
+    counts = {(r.table_name, r.column_name): r.filled for r in json_tables.discovered_columns(pages).collect()}
+    assert {t for t, _ in counts} == {"weather", "weather__alerts__areas", "weather__alerts__tags", "weather__weather",
+                                      "air_pollution"}      # alerts themselves hold nothing but arrays
+    assert counts["weather", "main__humidity"] == 3 and counts["weather", "rain__1h"] == 1
+    assert counts["air_pollution", "components__co"] == 1 and ("air_pollution", "components") not in counts
+    tags = json_tables.child_rows(pages).where("table_name = 'weather__alerts__tags'").collect()
+    assert sorted((r.parent_id, r.pos, r.value) for r in tags) == [(f"2-{DAY + 7200}-0", 0, "wind"), (f"2-{DAY + 7200}-0", 1, "rain")]
+
+
+def test_records_whose_keys_change_kind(spark):
+    """Made-up bodies: an object that is text elsewhere, clashing names, nested arrays, and numbers in odd notations."""
+    bodies = ["""{"list": [{"dt": 5, "main": {"temp": 1.50}, "a.b": 1, "it's": true, "none": [], "empty": {}},
+                           {"dt": 6, "main": "cold", "a": {"b": 2}, "a__b": null, "x": [1.50, 1e3, [7], {"value": "v", "y": [null]}]}]}""",
+              '{"list": [{"dt": 1.0, "MAIN": "x", "x": ["no key"]}, 3]}', '{"list": {"dt": 1}}', '{"list": [', "[" * 100_000, "", None]
+    rows = [(i, "e", 200, body) for i, body in enumerate(bodies)] + [(9, "e", 500, bodies[0])]
+    pages = spark.createDataFrame(rows, "request_id long, endpoint string, http_status int, body string")
+    assert {(r.table_name, r.column_name): r.filled for r in json_tables.discovered_columns(pages).collect()} == {
+        ("e", "dt"): 3, ("e", "main__temp"): 1, ("e", "main"): 1, ("e", "MAIN"): 1, ("e", "a.b"): 1, ("e", "a__b"): 1, ("e", "it's"): 1,
+        ("e", "value"): 1, ("e__x", "value"): 4, ("e__x__", "value"): 1, ("e__x__y", "value"): 0}
+    assert {tuple(r)[1:] for r in json_tables.child_rows(pages).collect()} == {
+        ("e__x", "0-6", 0, "1.50"), ("e__x", "0-6", 1, "1e3"), ("e__x", "0-6", 2, None), ("e__x__", "0-6-2", 0, "7"),
+        ("e__x", "0-6", 3, None), ("e__x__y", "0-6-3", 0, None), ("e__x", None, 0, "no key")}
+    flat = json_tables.root_table(pages).orderBy("request_id", "pos").collect()
+    assert [(r.request_id, r.pos, r.main, r["main__temp"], r["a__b"]) for r in flat] == [
+        (0, 0, None, "1.50", None), (0, 1, "cold", None, "2"), (1, 0, "x", None, None), (1, 1, None, None, None)]
+    assert json_tables.root_table(pages.limit(0)).columns == ["endpoint", "request_id", "pos"]

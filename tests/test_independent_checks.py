@@ -1,7 +1,6 @@
 """Jobs without a SQL statement, checked by exact round trips and brute-force walks."""
 
 import json
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +81,7 @@ def brute_force(pages):
         if p["http_status"] != 200:
             continue
         try:
-            doc = json.loads(p["body"], parse_float=Decimal)
+            doc = json.loads(p["body"], parse_float=str)
         except ValueError:
             continue
         if not isinstance(doc, dict) or not isinstance(doc.get("list"), list):
@@ -106,14 +105,10 @@ def test_discovered_tables_and_child_rows_match_a_brute_force_walk(spark, data_d
     pages = [r.asDict() for r in jobs.table(spark, d, "api_pages").collect()]
     tables, children = brute_force(pages)
     got = {(r.endpoint, r.table_name, r.column_name): r.filled for r in jobs.discover_schema(spark, d).collect()}
-    # a path that is an object in some records and null in others is also reported as a leaf
-    extra = {k: v for k, v in got.items() if k not in tables}
-    assert all(v == 0 for v in extra.values())
-    assert {k: got[k] for k in tables} == tables
+    assert got == tables
     rows = sorted((r.endpoint, r.table_name, r.parent_id, r.pos, r.value)
                   for r in jobs.api_child_rows(spark, d).collect())
     expected = sorted(children, key=lambda t: tuple("" if x is None else str(x) for x in t))
     rows = sorted(rows, key=lambda t: tuple("" if x is None else str(x) for x in t))
     assert [r[:4] for r in rows] == [e[:4] for e in expected]
-    strings = [(r, e) for r, e in zip(rows, expected) if isinstance(e[4], str) and not e[4].replace(".", "").isdigit()]
-    assert all(r[4] == e[4] for r, e in strings)
+    assert rows == expected
