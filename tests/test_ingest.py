@@ -1,5 +1,6 @@
 """Request planning, resuming, geocoding and raw writes."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -193,3 +194,16 @@ def test_a_reading_from_before_1970_keeps_its_place_and_key(spark):
     sql = next(m.sql for m in builtin_models() if m.name == "weather__weather_parsed")
     row = spark.sql(sql).first()
     assert (row.location, row.dt, row.parent_id) == ("a-b", "-3600", "a-b--3600")
+
+
+def test_places_without_a_name_do_not_replace_each_other(spark, scratch):
+    root = str(scratch / "raw")
+
+    def save(*places):
+        rows = [("weather", date(2025, 1, 1), None, lat, 2.5, json.dumps({"dt": dt}), "s", "i", datetime(2026, 1, 1)) for lat, dt in places]
+        ingest.write_raw(spark.createDataFrame(rows, "endpoint string, day date, location string, lat double, lon double, record string, "
+                                               "source string, ingestion_id string, ingested_at timestamp_ntz"), root)
+
+    save((1.0, 1), (2.0, 2))
+    save((1.0, 3))
+    assert {r.dt for r in spark.read.json(root).collect()} == {2, 3}
