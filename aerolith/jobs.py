@@ -10,15 +10,16 @@ in the session's shared ``spark.checkpoint.dir``, else in its warehouse).
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators import catch_up, compaction, costs, ingest, json_tables, quality, sketches
-from aerolith.plans import changes, pipeline, reports
-from aerolith.plans.bronze import stage_weather, write_bronze
-from aerolith.plans.chain import example_model, run_model
+from aerolith.operators import catch_up, compaction, costs, ingest, json_tables, quality, series, sketches
+from aerolith.plans import changes, graph, pipeline, reports
+from aerolith.plans.bronze import stage_all, stage_weather, write_bronze
+from aerolith.plans.chain import builtin_models, example_model, run_model
 from aerolith.plans.lake import Lake
 from aerolith.session import shared_dir, unique_path
 from aerolith.sources import api, places
@@ -218,6 +219,17 @@ def run_sql_model(spark, folder, lake_root: str | None = None, run_id=DEFAULT_RU
     return _user_model(spark, folder, "location_recordings", lake_root, run_id, run_time)
 
 
+def run_model_graph(spark, folder, changed: str = "weather__weather_parsed", lake_root: str | None = None, run_id=DEFAULT_RUN_ID,
+                    run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Build every model's table, then see what an edit of the model ``changed`` makes run again."""
+    lake = default_lake(spark, lake_root)
+    tables = write_bronze(lake, stage_all(*_raw(spark, folder), run_id, run_time))
+    models = [*builtin_models(), example_model("recording_count")]
+    if changed not in {m.name for m in models}:
+        raise KeyError(f"unknown model {changed!r}")
+    graph.run_graph(spark, models, tables, lake, version=run_id)
+    edited = [replace(m, sql=f"{m.sql}\n-- revised") if m.name == changed else m for m in models]
+    return graph.run_graph(spark, edited, tables, lake, version=run_id)
 
 
 # --- raw history quality ------------------------------------------------------------------
@@ -298,6 +310,16 @@ def quarantine_bad_readings(spark, folder, run_id=DEFAULT_RUN_ID, run_time=DEFAU
     return quality.classify_readings(raw).select("path", "dt", "reason")
 
 
+def hourly_place_series(spark, folder, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Regular hourly temperature, pressure and fine particles per place, gaps up to ``max_gap`` bridged."""
+    return series.hourly_series(*_raw(spark, folder), max_gap=max_gap)
+
+
+def report_history(spark, folder) -> DataFrame:
+    """Every state the daily report has had, with the dates between which it held."""
+    return series.report_history(*_raw(spark, folder))
+
+
 def approx_distinct_places_per_day(spark, folder) -> DataFrame:
     """Approximate distinct places per endpoint and UTC day (HLL sketches)."""
     return sketches.distinct_places_per_day(*_raw(spark, folder))
