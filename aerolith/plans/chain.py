@@ -9,7 +9,7 @@ models can read it:
   storage, and lineage stays short);
 - without one (a dry run), the view is the unwritten DataFrame and nothing is stored.
 
-Models run in the order given, with no dependency resolution; the first failing model
+Models run in the order given (:mod:`aerolith.plans.graph` finds the order itself); the first failing model
 stops the run and its error propagates, naming the model.
 """
 
