@@ -5,12 +5,11 @@
    windows with the same anchor travel as one stretch, by hash and position only.
 2. A stretch that is equal to an earlier one is removed whole. Stretches that share an anchor but differ may
    still have windows in common; only their bytes are fetched.
-3. These are indexed in batches by a run-length compressed Burrows-Wheeler transform. Streaming the text back
-   through the index from its sampled run ends yields, at each position, which other positions match
-   for at least WINDOW bytes, and all but the earliest are marked.
-4. An anchor with more text than an index takes, as under a line that very many documents share, is
-   resolved by hashes of its single windows: against a bounded set of earlier ones, and beyond that by
-   Spark, which combines them without keeping them together.
+3. These are indexed in batches by a run-length compressed Burrows-Wheeler transform, of which only the runs' sampled
+   ends are kept. Streaming the texts past the samples gives the match of every position and its length. Of
+   the positions that match for at least WINDOW bytes, all but the earliest are marked.
+4. An anchor with more text than an index takes, as under a line that very many documents share, is crowded.
+   Its stretches are spread over all tasks, and Spark finds the earliest of each window by its hash.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ WINDOW = 100
 ANCHOR = 24
 PLACE_BITS = 20                     # of an anchor's place, below its hash
 INDEX_SYMBOLS = (1 << 20) - 1       # so that two ranks and a place fit in 64 bits
-SEEN_WINDOWS = 4_000_000            # of one anchor that a task remembers
 STRETCHES = "anchor long, content long, doc_id long, start long, windows long"
 FOUND = "doc_id long, start long, windows long, hash long"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -138,34 +136,34 @@ def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 class RunLengthIndex:
-    """A Burrows-Wheeler transform as runs of equal symbols, with the text position of each run's last row."""
+    """The runs of a Burrows-Wheeler transform, each with a sample taken at its end.
+
+    A sample is the text position of the run's last symbol, the position that follows it in suffix order, and how many
+    bytes the two have in common (at most WINDOW). Within a run, neighbours in suffix order stay neighbours one
+    symbol to the left. So the samples alone tell the next match of every position, and its length.
+    """
 
     def __init__(self, texts: list[bytes]):
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64)
+        data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+        self.size = len(data)
         self.closes = np.cumsum(lengths + 1) - 1
-        symbols = data + len(texts)                 # each text closes with a symbol of its own
+        symbols = data.astype(np.int64) + len(texts)    # each text closes with a symbol of its own
         symbols[self.closes] = np.arange(len(texts))
-        self.size = len(symbols)
-        rows, joined = self._sort(symbols)          # text position of each row
+        rows = self._suffix_order(symbols)
         before = symbols[rows - 1]
         ends = np.append(before[1:] != before[:-1], True)
-        self.run_starts = np.append(0, np.flatnonzero(ends)[:-1] + 1)
-        self.samples = rows[ends]
-        lengths = np.diff(np.append(self.run_starts, self.size))
-        order = np.argsort(before[ends], kind="stable")
-        self.run_targets = np.empty(len(order), np.int64)      # where the run's first row leads
-        self.run_targets[order] = np.cumsum(lengths[order]) - lengths[order]
-        self.match_class = np.cumsum(~joined)       # rows that match for WINDOW bytes have equal numbers
-
-    def _sort(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order of all suffixes, and which of them match the one before for WINDOW bytes."""
+        self.places = np.sort((rows[ends] - 1) % self.size)
+        row_of = np.empty(self.size, np.int64)
+        row_of[rows] = np.arange(self.size)
+        self.nexts = rows[np.minimum(row_of[self.places] + 1, self.size - 1)]
+        self.common = self._common(data)
+
+    @staticmethod
+    def _suffix_order(symbols: np.ndarray) -> np.ndarray:
         size, width, place = len(symbols), 1, np.arange(len(symbols))
         rank = np.unique(symbols, return_inverse=True)[1]
-        halves = None
         while True:
-            if width == 64:
-                halves = rank
             next_rank = np.zeros(size, np.int64)
             next_rank[:size - width] = rank[width:] + 1
             keys = np.sort(rank << 41 | next_rank << 20 | place)
@@ -173,49 +171,52 @@ class RunLengthIndex:
             rank = np.empty(size, np.int64)
             rank[rows] = np.cumsum(np.append(0, keys[1:] != keys[:-1]))
             width *= 2
-            if width > 64 and rank[rows[-1]] == size - 1:
-                break
-        late = np.minimum(rows + WINDOW - 64, size - 1)
-        joined = np.append(False, (halves[rows[1:]] == halves[rows[:-1]]) & (halves[late[1:]] == halves[late[:-1]]))
-        return rows, joined
-
-    def matches(self) -> np.ndarray:
-        """The match class at each text position.
-
-        Walks back from every sampled position at once, each walk up to the next sample.
+            if rank[rows[-1]] == size - 1:
+                return rows
+
+    def _common(self, data: np.ndarray) -> np.ndarray:
+        """How many bytes each sample has in common with the next position, up to WINDOW or the end of a text."""
+        sums, inverses = byte_sums(data)
+        here, there = self.places, self.nexts
+        room = np.minimum(*(self.closes[np.searchsorted(self.closes, at)] - at for at in (here, there)))
+        room, common = np.minimum(room, WINDOW), np.zeros(len(here), np.int64)
+        for step in 1 << np.arange(WINDOW.bit_length())[::-1]:
+            longer = np.minimum(common + step, room)
+            same = (sums[here + longer] - sums[here]) * inverses[here] == (sums[there + longer] - sums[there]) * inverses[there]
+            common = np.where(same, longer, common)
+        return common
+
+    def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every text position the next one in suffix order, and the length of their match.
+
+        Lengths of WINDOW and more may be given too short, but never below WINDOW.
         """
-        classes = np.empty(self.size, np.int64)
-        sampled = np.zeros(self.size + 1, bool)
-        sampled[self.samples] = True
-        sampled[-1] = True
-        rows, at = np.append(self.run_starts[1:], self.size) - 1, self.samples
-        while len(rows):
-            classes[at] = self.match_class[rows]
-            go = ~sampled[at - 1]
-            rows, at = rows[go], at[go]
-            run = np.searchsorted(self.run_starts, rows, "right") - 1
-            rows, at = self.run_targets[run] + rows - self.run_starts[run], at - 1
-        return classes
+        sample = np.repeat(np.arange(len(self.places)), np.diff(np.append(-1, self.places)))
+        back = self.places[sample] - np.arange(self.size)
+        return self.nexts[sample] - back, self.common[sample] + back
 
 
 def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
     """For each text, at which positions a window starts that also starts earlier in these texts."""
     index = RunLengthIndex(texts)
-    classes = index.matches()
+    source, length = index.matching_statistics()
+    link = np.where(length >= WINDOW, source, np.arange(index.size))
+    while (further := link[link]).tobytes() != link.tobytes():     # equal windows are linked in a row; go to its end
+        link = further
     again = np.ones(index.size, bool)
-    again[np.unique(classes, return_index=True)[1]] = False
+    again[np.unique(link, return_index=True)[1]] = False
     begins = np.append(0, index.closes[:-1] + 1)
     return [again[b:e - WINDOW + 1] for b, e in zip(begins.tolist(), index.closes.tolist())]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches listed with each document."""
+    """The bytes of the stretches listed with each document. Those under a crowded anchor get a NULL ``anchor``."""
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
         for doc_id, packed, parts in zip(*(batch.column(i).to_pylist() for i in range(3))):
             data = unpack(packed)
-            rows += [(p["anchor"], doc_id, p["start"], data[p["start"]:p["start"] + p["windows"] + WINDOW - 1]) for p in parts]
+            rows += [(None if p["crowded"] else p["anchor"], doc_id, p["start"], data[p["start"]:p["start"] + p["windows"] + WINDOW - 1]) for p in parts]
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()])],
                                          ["anchor", "doc_id", "start", "bytes"])
@@ -229,75 +230,61 @@ def _spans(rows: list[tuple], marks: list[np.ndarray]) -> Iterator[tuple]:
             yield doc_id, start + begin, end - begin, None
 
 
-class CrowdedAnchor:
-    """The windows under one anchor that has too much text for an index, taken in order."""
-
-    def __init__(self):
-        self.seen = np.empty(0, np.uint64)
-
-    def add(self, rows: list[tuple]) -> Iterator[tuple]:
-        """Windows that started earlier, and once too many are remembered, new ones with their hashes."""
-        hashes, bounds = [], [0]
-        for _, _, _, data in rows:
-            at = np.arange(len(data) - WINDOW + 1)
-            hashes.append(range_hashes(np.frombuffer(data, np.uint8), at, at + WINDOW))
-            bounds.append(bounds[-1] + len(at))
-        hashes = np.concatenate(hashes)
-        again = np.ones(len(hashes), bool)
-        different, first = np.unique(hashes, return_index=True)
-        again[first] = np.isin(different, self.seen, assume_unique=True)
-        yield from _spans(rows, [again[b:e] for b, e in zip(bounds, bounds[1:])])
-        if len(self.seen) < SEEN_WINDOWS:
-            self.seen = np.union1d(self.seen, different)
-            return
-        for at in np.flatnonzero(~again).tolist():
-            row = np.searchsorted(bounds, at, "right") - 1
-            yield rows[row][1], rows[row][2] + at - bounds[row], 1, int(hashes[at].view(np.int64))
-
-
 def _found(rows: Iterator[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * 4
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "windows", "hash"])
 
 
+def _single_windows(rows: list[tuple]) -> pa.RecordBatch:
+    """Every window of these stretches by itself: with its hash, or with none if an earlier stretch has it too."""
+    windows = np.array([len(r[3]) - WINDOW + 1 for r in rows])
+    row = np.repeat(np.arange(len(rows)), windows)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = within + row * (WINDOW - 1) + np.repeat(np.cumsum(windows) - windows, windows)
+    hashes = range_hashes(np.frombuffer(b"".join(r[3] for r in rows), np.uint8), at, at + WINDOW).view(np.int64)
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    doc_ids, starts = (np.array([r[i] for r in rows])[row] for i in (1, 2))
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(starts + within), pa.array(np.ones(len(row), np.int64)),
+                                       pa.array(hashes, mask=again)], ["doc_id", "start", "windows", "hash"])
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find repeated windows in stretches sorted by anchor and position, as many anchors at a time as an index takes.
 
-    These windows have a NULL ``hash``. Windows with a hash are new to their task, but may repeat one another.
+    These windows have a NULL ``hash``. Those with a hash, from crowded anchors, may still repeat one another.
     """
     ready, group = [], []               # rows of complete anchors, and of the present one
     ready_size = group_size = 0
-    anchor, crowd = None, None
+    previous = None
 
     def indexed(rows: list[tuple]) -> pa.RecordBatch:
         return _found(_spans(rows, repeated_windows([r[3] for r in rows])) if rows else ())
 
     for batch in batches:
+        single = []
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if row[0] != anchor:
-                if crowd:
-                    yield _found(crowd.add(group) if group else ())
-                else:
-                    ready, ready_size = ready + group, ready_size + group_size
-                group, group_size, anchor, crowd = [], 0, row[0], None
-            elif group and row[:3] == group[-1][:3]:
+            if row[:3] == previous:
                 continue                # a document given twice
-            length = len(row[3]) + 1
-            if crowd is None and group_size + length > INDEX_SYMBOLS:
-                crowd = CrowdedAnchor()
-            if crowd and group_size + length > INDEX_SYMBOLS // 4:
-                yield _found(crowd.add(group) if group else ())
-                group, group_size = [], 0
-            elif not crowd and ready_size + group_size + length > INDEX_SYMBOLS:
-                yield indexed(ready)
-                ready, ready_size = [], 0
-            group.append(row)
-            group_size += length
-    if crowd:
-        yield _found(crowd.add(group) if group else ())
-    else:
-        ready += group
-    yield indexed(ready)
+            if row[0] is None:
+                single.append(row)
+            else:
+                if group and row[0] != group[-1][0]:
+                    ready, ready_size = ready + group, ready_size + group_size
+                    group, group_size = [], 0
+                length = len(row[3]) + 1
+                if ready and ready_size + group_size + length > INDEX_SYMBOLS:
+                    yield indexed(ready)
+                    ready, ready_size = [], 0
+                group.append(row)
+                group_size += length
+            previous = row[:3]
+        if single:
+            yield _single_windows(single)
+    if ready and ready_size + group_size > INDEX_SYMBOLS:
+        yield indexed(ready)
+        ready = []
+    yield indexed(ready + group)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,11 +312,15 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     sorted_rows = (named.transform(map_texts, _find_stretches, STRETCHES).repartition("anchor")
                    .sortWithinPartitions("anchor", "content", "doc_id", "start"))
     compared = stored(sorted_rows.transform(map_texts, _compare_stretches, FOUND + ", anchor long"), "stretches")
-    unclear = (compared.where("hash = 1").groupBy("doc_id")
-               .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("parts")))
+    unclear = compared.where("hash = 1")
+    crowded = (unclear.groupBy("anchor").agg(F.sum(F.col("windows") + WINDOW).alias("symbols"))
+               .where(F.col("symbols") > INDEX_SYMBOLS).select("anchor", F.lit(True).alias("crowded")))
+    unclear = (unclear.join(crowded, "anchor", "left").groupBy("doc_id")
+               .agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts")))
     pieces = (packed_texts(named).join(unclear, "doc_id").select("doc_id", "packed", "parts")
               .transform(map_texts, _cut_out, "anchor long, doc_id long, start long, bytes binary"))
-    searched = stored(pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    task = F.coalesce("anchor", F.xxhash64("doc_id", "start"))      # what is crowded goes everywhere
+    searched = stored(pieces.repartition(task).sortWithinPartitions("anchor", "doc_id", "start")
                       .transform(map_texts, _search, FOUND), "repeated-windows")
     single = searched.where("hash is not null")
     earliest = single.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
