@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ RAIN_FEATURES = (
     "clouds", "temperature_feels_like", "avg_temperature", "max_temperature", "min_temperature", "humidity",
     "pressure", "degrees", "wind_gusts", "wind_speed", "rain", "max_rain",
 )
-RAIN_CLASSES = ("dry", "light", "moderate", "intense")
+DRY = "dry"
+MIN_LEAF = 5
 
 
 # --- climate clusters ---------------------------------------------------------------------
@@ -129,29 +130,34 @@ def split_rain_rows(rain_prediction: DataFrame, cutoff: date = date(2025, 12, 1)
 
 
 def fit_rain_classifier(train: DataFrame, seed: int = 11) -> PipelineModel:
-    """A random forest over the twelve daily measures, with classes weighted by inverse frequency.
+    """A random forest over the twelve daily measures, in which dry days and rainy days weigh the same.
 
-    Weighting keeps the rarer rain classes from being swamped by dry days, which is what
-    makes both dry and non-dry recall usable.
+    Half of the weight goes to dry days, the other half in equal parts to the classes of rain. So a
+    probability of one half parts dry from wet, however rare rain is. Leaves of at least MIN_LEAF days keep the
+    trees simple where rows are few.
     """
     rows = _features(train).where(F.col("rain_prediction").isNotNull())
     counts = rows.groupBy("rain_prediction").count()
-    total = counts.agg(F.sum("count")).first()[0]
-    n_classes = counts.count()
-    weights = counts.select("rain_prediction", (F.lit(float(total)) / (F.col("count") * n_classes)).alias("w"))
+    total, wet = counts.agg(F.sum("count"), F.count_if(F.col("rain_prediction") != DRY)).first()
+    share = F.when(F.col("rain_prediction") == DRY, 0.5).otherwise(0.5 / max(wet, 1))
+    weights = counts.select("rain_prediction", (share * float(total) / F.col("count")).alias("w"))
     weighted = rows.join(F.broadcast(weights), "rain_prediction")  # at most four classes
     indexer = StringIndexer(inputCol="rain_prediction", outputCol="label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=list(RAIN_FEATURES), outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="w", numTrees=30,
-                                    maxDepth=6, seed=seed)
+                                    maxDepth=6, minInstancesPerNode=MIN_LEAF, seed=seed)
     return Pipeline(stages=[indexer, assembler, forest]).fit(weighted)
 
 
 def score_rain(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
+    """First wet or dry, whichever is likelier, then the likeliest class of rain."""
     scored = model.stages[2].transform(model.stages[1].transform(_features(rows)))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return to_label.transform(scored).select("location", "recorded_day", "predicted")
+    chances = vector_to_array("probability")
+    classes = {label: chances[i] for i, label in enumerate(model.stages[0].labels)}
+    dry = classes.pop(DRY, F.lit(0.0))
+    rain = F.array_max(F.array(*[F.struct(chance, F.lit(label).alias("label")) for label, chance in classes.items()]))
+    predicted = F.when(dry >= 0.5, DRY).otherwise(rain["label"]) if classes else F.lit(DRY)
+    return scored.select("location", "recorded_day", predicted.alias("predicted"))
 
 
 def save_rain_model(spark: SparkSession, model: PipelineModel, path: str, cutoff: date) -> None:

@@ -18,6 +18,7 @@ from aerolith.plans.chain import Model, builtin_models, register, run_chain
 from aerolith.plans.lake import Lake
 
 SILVER = ("weather_parsed", "weather__weather_parsed", "air_pollution_parsed", "weather_rich")
+READING_KEYS = dict(zip(SILVER, ("weather_id", "parent_id", "air_pollution_id", "weather_id")))
 
 
 def models_up_to(last: str) -> list[Model]:
