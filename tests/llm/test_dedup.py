@@ -169,12 +169,28 @@ def test_repeated_passages(spark):
     assert {r[0]: tuple(r[1:]) for r in rows} == remaining(docs)
 
 
-@pytest.mark.parametrize("symbols", [0, 2000])
-def test_passages_under_crowded_anchors(spark, monkeypatch, symbols):
-    monkeypatch.setattr(repeats, "INDEX_SYMBOLS", symbols)     # anchors with more text count as crowded
-    docs = corpus(seed=9)
-    rows = repeats.remove_repeats(spark.createDataFrame([*docs, docs[0]], DDL).repartition(5)).distinct().collect()
-    assert {r[0]: tuple(r[1:]) for r in rows} == remaining(docs)
+@pytest.mark.parametrize("symbols,seen", [(3000, 10**9), (3000, 500), (10**6, 500)])
+def test_passages_under_a_crowded_anchor(monkeypatch, symbols, seen):
+    monkeypatch.setattr(repeats, "INDEX_SYMBOLS", symbols)
+    monkeypatch.setattr(repeats, "SEEN_WINDOWS", seen)
+    rows = [(7, doc_id, 0, text.encode()) for doc_id, text in corpus(seed=9) if len((text or "").encode()) >= 100]
+    types = [pa.int64()] * 3 + [pa.binary()]
+    batches = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in part], t) for i, t in enumerate(types)], list("abcd"))
+               for part in (rows[:20], rows[20:21], rows[21:])]
+    found = [row for out in repeats._search(iter(batches)) for row in zip(*(c.to_pylist() for c in out.columns))]
+    marked = {(doc_id, start + i) for doc_id, start, n, value in found if value is None for i in range(n)}
+    new = set()
+    for doc_id, start, _, value in sorted(row for row in found if row[3] is not None):
+        if value in new:
+            marked.add((doc_id, start))
+        new.add(value)
+    seen_windows, expected = set(), set()
+    for _, doc_id, _, data in rows:
+        for start in range(len(data) - 99):
+            if data[start:start + 100] in seen_windows:
+                expected.add((doc_id, start))
+            seen_windows.add(data[start:start + 100])
+    assert marked == expected
 
 
 def test_run_length_index_gives_every_long_match():
@@ -194,7 +210,7 @@ def test_run_length_index_gives_every_long_match():
 def test_repeats_in_texts_longer_than_a_slice(spark):
     rnd = random.Random(4)
     long = " ".join(f"{rnd.getrandbits(40):x}" for _ in range(120_000))
-    docs = [(1, long), (2, "short " + long[600_000:600_400]), (3, long[:1_100_000])]
+    docs = [(1, long), (2, "short:" + long[600_000:600_400]), (3, long[:1_100_000])]
     rows = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(docs, DDL)).collect()}
     assert [rows[i].n_removed for i in (1, 2, 3)] == [0, 400, 1_100_000]
 
