@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 
@@ -17,9 +18,14 @@ BATCH_BYTES = 8 << 20
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path for one run, below the folder that ``spark.checkpoint.dir`` names.
 
-    Only where that setting is absent, as in a local session, a temporary folder is made and set.
+    Where that setting is absent, a local session gets a temporary folder. On a cluster that is an error, as each
+    machine would write to a folder of its own.
     """
-    root = shared_dir(spark) or ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="aerolith-"))
+    root = shared_dir(spark)
+    if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="aerolith-"))
     return unique_path(root, name)
 
 

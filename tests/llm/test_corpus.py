@@ -250,3 +250,13 @@ def test_pipeline(spark, data_dir, monkeypatch):
     pieces = Counter((r.doc_id, r.piece) for r in packed)
     assert {i for i, _ in pieces} == set(drawn) and all(n == drawn[i] for (i, _), n in pieces.items())
     assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed) > 300
+
+
+def test_a_cluster_needs_a_shared_folder(monkeypatch):
+    from types import SimpleNamespace
+
+    from aerolith.llm import storage
+
+    monkeypatch.setattr(storage, "shared_dir", lambda spark: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.shared_path(SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077")), "table")
