@@ -207,3 +207,14 @@ def test_places_without_a_name_do_not_replace_each_other(spark, scratch):
     save((1.0, 1), (2.0, 2))
     save((1.0, 3))
     assert {r.dt for r in spark.read.json(root).collect()} == {2, 3}
+
+
+def test_two_destinations_get_the_same_files(spark, scratch):
+    rows = [(kind, date(2025, 1, day), place, json.dumps({"dt": day}), "s", "i", datetime(2026, 1, 1))
+            for kind in ("weather", "air_pollution") for day in (1, 2) for place in ("a", None)]
+    records = spark.createDataFrame(rows, "endpoint string, day date, location string, record string, source string, "
+                                          "ingestion_id string, ingested_at timestamp_ntz")
+    roots = [scratch / "one", scratch / "two"]
+    ingest.write_raw(records, [str(r) for r in roots])
+    one, two = (sorted((str(f.parent.relative_to(r)), f.read_text()) for f in r.rglob("*.txt")) for r in roots)
+    assert one == two and len(one) == len(rows)
