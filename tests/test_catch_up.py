@@ -128,3 +128,25 @@ def test_refetched_place_days_are_stored_and_others_kept(spark, scratch):
     again = [("raw/weather/2025-12-01/a.json", 5, "r3", "2025-12-04T00:00:00")]
     quality.replace_place_days(quality.current_files(spark.createDataFrame(again, HISTORY)), root)
     assert sorted((r.dt, r.ingestion_id) for r in spark.read.parquet(root).collect()) == [(5, "r3"), (9, "r1")]
+
+
+def test_a_refetch_leaves_the_files_of_other_places_alone(spark, scratch):
+    from aerolith.operators import quality
+
+    root = scratch / "files"
+
+    def store(rows):
+        quality.replace_place_days(quality.current_files(spark.createDataFrame(rows, HISTORY)), str(root))
+
+    def files():
+        return {p: p.read_bytes() for p in root.rglob("part-*.parquet")}
+
+    store([(f"raw/weather/2025-12-0{day}/{place}.json", dt, "r1", "2025-12-09T00:00:00")
+           for day in (1, 2) for place in "abcdefghijklmnopqrstuvwxyz" for dt in (1, 2)])
+    before = files()
+    assert len(before) < 10     # not one for each of the 52 place-days
+    store([("raw/weather/2025-12-01/b.json", 7, "r2", "2025-12-10T00:00:00")])
+    assert before.items() <= files().items()
+    rows = {(r.day.day, r.location, r.dt) for r in quality.stored_place_days(spark, str(root)).collect()}
+    assert rows == {(day, place, dt) for day in (1, 2) for place in "abcdefghijklmnopqrstuvwxyz" for dt in (1, 2)
+                    if (day, place) != (1, "b")} | {(1, "b", 7)}
