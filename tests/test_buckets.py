@@ -45,3 +45,15 @@ def test_same_rows_as_plain_tables_and_in_a_new_session(spark, data_dir, lake):
     assert stored.read("silver", "weather_rich").count() == rows
     assert stored.attach("silver", "weather_rich").count() == rows
     assert spark.catalog.tableExists(stored.table_name("silver", "weather_rich"))
+
+
+def test_a_larger_history_gets_more_buckets_not_larger_ones(spark, data_dir, scratch, monkeypatch):
+    from aerolith.plans import lake as lakes
+
+    folder = str(data_dir / "sf0.001")
+    monkeypatch.setattr(lakes, "ROWS_PER_BUCKET", 50)
+    jobs.refresh_bucketed_layers(spark, folder, lake_root=str(scratch))
+    readings = jobs.table(spark, folder, "weather_hourly").count()
+    stored = spark.read.parquet(f"{scratch}/silver/weather_parsed.parquet")
+    assert stored.count() == readings
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 2 * 50
