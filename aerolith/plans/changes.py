@@ -71,8 +71,9 @@ def _among(df: DataFrame, keys: DataFrame, *columns: Column) -> DataFrame:
 
 def _add_rows(lake: Lake, raw: DataFrame, ids: DataFrame, stage, run_id: str, run_time: datetime, typed: dict[str, str]) -> None:
     """Add what readings with these ``ids`` lack in the bronze tables and in the ``typed`` silver ones (with their key column)."""
-    affected = _among(raw, ids, _reading_id())
-    parents = affected.select(F.concat("path", F.lit("-"), F.col("dt").cast("string")).alias("parent")).distinct()
+    # used for every table below: the whole history is searched for them once
+    affected = _among(raw, ids, _reading_id()).checkpoint()
+    parents = affected.select(F.concat("path", F.lit("-"), F.col("dt").cast("string")).alias("parent")).distinct().checkpoint()
     staged = stage(affected, run_id, run_time)
 
     def of_readings(table: str) -> DataFrame:
