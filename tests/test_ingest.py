@@ -218,3 +218,39 @@ def test_two_destinations_get_the_same_files(spark, scratch):
     ingest.write_raw(records, [str(r) for r in roots])
     one, two = (sorted((str(f.parent.relative_to(r)), f.read_text()) for f in r.rglob("*.txt")) for r in roots)
     assert one == two and len(one) == len(rows)
+
+
+STAMPED = "endpoint string, day date, location string, record string, source string, ingestion_id string, ingested_at timestamp_ntz"
+
+
+def test_a_new_store_holds_one_file_per_place_day_and_nothing_else(spark, scratch):
+    rows = [("weather", date(2025, 1, day), place, json.dumps({"dt": dt}), "s", "i", datetime(2026, 1, 1))
+            for day in (1, 2) for place in ("a", "b") for dt in (1, 2, 3)]
+    root = scratch / "new" / "raw"
+    ingest.write_raw(spark.createDataFrame(rows, STAMPED).repartition(5), str(root))
+    files = [f for f in root.rglob("*") if f.is_file()]
+    assert len(files) == 4 and len({f.parent for f in files}) == 4
+    assert all(sorted(json.loads(line)["dt"] for line in f.read_text().splitlines()) == [1, 2, 3] for f in files)
+
+
+def test_new_and_existing_stores_name_a_place_day_alike(spark, scratch):
+    places = ["são josé", "50% a=b/c:d", "{x}[y]^z", "tab\tquote'\"", "q?#*\\", "", "a b+c"]    # made up to hold every kind of special character
+    root = scratch / "raw"
+
+    def save(dt):
+        rows = [(e, date(2025, 1, 1), p, json.dumps({"dt": dt}), "s", "i", datetime(2026, 1, 1)) for e in ("weather", None) for p in places]
+        ingest.write_raw(spark.createDataFrame(rows, STAMPED), f"file://{root}")
+        return {str(f.parent.relative_to(root)): json.loads(f.read_text())["dt"] for f in root.rglob("*.txt")}
+
+    first, second = save(1), save(2)
+    assert set(first) == set(second) and len(first) == 2 * len(places)
+    assert set(second.values()) == {2}
+
+
+def test_a_failed_write_leaves_a_new_store_empty(spark, scratch):
+    rows = [("weather", date(2025, 1, 1), str(i), json.dumps({"dt": i}), "s", "i", datetime(2026, 1, 1)) for i in range(50)]
+    records = spark.createDataFrame(rows, STAMPED).withColumn(
+        "record", F.when(F.col("location") == "49", F.raise_error(F.lit("unreadable"))).otherwise(F.col("record")))
+    with pytest.raises(Exception, match="unreadable"):
+        ingest.write_raw(records, str(scratch / "raw"))
+    assert list((scratch / "raw").iterdir()) == []
